@@ -8,7 +8,7 @@ vocabulary and the biome list, so they are broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -91,9 +91,15 @@ class FossilWorkflow:
     """Fossil tables classified against a fitted model."""
 
     def __init__(self, samples: DataFrame, entities: DataFrame, counts: DataFrame,
-                 model: BiomeModel, region: dict = REGION, max_age: float = MAX_AGE):
+                 model: BiomeModel | Callable[[], BiomeModel], region: dict = REGION,
+                 max_age: float = MAX_AGE):
         self.samples, self.entities, self.counts = samples, entities, counts
-        self.model, self.region, self.max_age = model, region, max_age
+        self._model, self.region, self.max_age = model, region, max_age
+
+    @cached_property
+    def model(self) -> BiomeModel:
+        """The fitted model; a callable is only invoked when scores are needed."""
+        return self._model if isinstance(self._model, BiomeModel) else self._model()
 
     @cached_property
     def parsed_and_quarantine(self) -> tuple[DataFrame, DataFrame]:
@@ -206,3 +212,11 @@ def dominant_biomes(predictions: DataFrame) -> DataFrame:
                        F.col("_w.n_samples").alias("n_samples"),
                        F.col("_w.score_sum").alias("score_sum")))
 
+
+def count_conflicts(counts: DataFrame) -> DataFrame:
+    """(sample, taxon) pairs with two or more different non-null counts."""
+    return (counts.where(F.col("count").isNotNull())
+                  .groupBy("id_sample", "taxon")
+                  .agg(F.count_distinct("count").alias("n_counts"), F.min("count").alias("min_count"),
+                       F.max("count").alias("max_count"), F.sum_distinct("count").alias("sum_count"))
+                  .where(F.col("n_counts") >= 2))

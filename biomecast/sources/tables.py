@@ -109,3 +109,11 @@ class Tables:
 
     def path(self, name: str) -> str:
         return table_path(self.base, name)
+
+    def stream_path(self, name: str) -> str:
+        """A glob naming the table that a file stream can watch.
+
+        The streaming file source needs a folder or a glob; the braces match
+        the table whether it is a single file or a folder of part files.
+        """
+        return f"{self.base}/{{{name}.parquet}}"
