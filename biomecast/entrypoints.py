@@ -59,6 +59,15 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or scratch_path(spark, name)
 
 
+def _write_read(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet and return the table read back under its schema."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 # ---------------------------------------------------------------- modern data
 
 def ingest_modern_counts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -212,9 +221,7 @@ def pnv_label_audit(spark: SparkSession, base: str) -> DataFrame:
 def modern_counts_quarantine(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, base)
     out = _out(spark, out_dir, "modern_counts_quarantine")
-    summaries.counts_quarantine(t.modern_counts, t.modern_meta).write.mode("overwrite").parquet(
-        f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    return _write_read(summaries.counts_quarantine(t.modern_counts, t.modern_meta), f"{out}/quarantine")
 
 
 def percentages_wide_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -294,8 +301,7 @@ def fossil_slice_maps(spark: SparkSession, base: str, out_dir: str | None = None
     """Dominant biome per entity and slice; one map table per slice centre is written."""
     maps = fossil.dominant_biomes(fossil_workflow(spark, base).predictions)
     out = f"{_out(spark, out_dir, 'fossil_slice_maps')}/maps"
-    maps.write.mode("overwrite").partitionBy("centre").parquet(out)
-    return spark.read.parquet(out).select(*maps.columns)
+    return _write_read(maps, out, partition_by="centre")
 
 
 def fossil_count_conflicts(spark: SparkSession, base: str) -> DataFrame:
@@ -345,8 +351,7 @@ def _dates(spark: SparkSession, base: str):
 def clean_core_dates(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     dates, entities, _ = _dates(spark, base)
     out = f"{_out(spark, out_dir, 'clean_core_dates')}/clean_dates"
-    chronology.clean_dates(dates, entities).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return _write_read(chronology.clean_dates(dates, entities), out)
 
 
 def calibration_curve_codes(spark: SparkSession, base: str) -> DataFrame:
@@ -417,12 +422,11 @@ def merge_clean_core_dates(spark: SparkSession, base: str, cutoff: str = DEFAULT
     """Build the clean table as of ``cutoff``, merge later rows by id_date, twice."""
     dates, entities, _ = _dates(spark, base)
     out = _out(spark, out_dir, "merge_clean_core_dates")
-    chronology.dates_until(dates, entities, cutoff).write.mode("overwrite").parquet(f"{out}/v0")
+    current = _write_read(chronology.dates_until(dates, entities, cutoff), f"{out}/v0")
     updates = chronology.dates_since(dates, entities, cutoff).drop("entered_at")
     for version in (1, 2):
-        current = spark.read.parquet(f"{out}/v{version - 1}")
-        chronology.merge_by_key(current, updates, "id_date").write.mode("overwrite").parquet(f"{out}/v{version}")
-    return spark.read.parquet(f"{out}/v2")
+        current = _write_read(chronology.merge_by_key(current, updates, "id_date"), f"{out}/v{version}")
+    return current
 
 
 def entities_to_remodel(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF,
@@ -439,8 +443,7 @@ def entities_to_remodel(spark: SparkSession, base: str, cutoff: str = DEFAULT_CU
 def core_dates_rejects(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     dates, entities, _ = _dates(spark, base)
     out = f"{_out(spark, out_dir, 'core_dates_rejects')}/rejects"
-    chronology.rejected_dates(dates, entities).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return _write_read(chronology.rejected_dates(dates, entities), out)
 
 
 def dating_status_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -497,5 +500,4 @@ def raster_biome_layers(spark: SparkSession, base: str, out_dir: str | None = No
     layers = (spatial.named_cells(spatial.land_mask(cropped, rings), t.biome_legend)
               .select("gx", "gy", "x", "y", "code", "label"))
     out = f"{_out(spark, out_dir, 'raster_biome_layers')}/cells"
-    layers.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return _write_read(layers, out)
