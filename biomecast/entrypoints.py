@@ -132,7 +132,7 @@ def pair_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def roc_curves(spark: SparkSession, base: str) -> DataFrame:
-    return calibration.roc_curves(modern_workflow(spark, base).pairs).select(
+    return modern_workflow(spark, base).curve.select(
         "biome", "paired_biome", "cutpoint", "tp", "fp", "sensitivity", "specificity", "youden")
 
 

@@ -46,13 +46,16 @@ def roc_curves(pairs: DataFrame) -> DataFrame:
     return roc.roc_curve(pairs, PAIR)
 
 
-def cutpoint_table(pairs: DataFrame, ties: str = "median") -> DataFrame:
+def cutpoints_from_curve(curve: DataFrame, ties: str = "median") -> DataFrame:
     """Per pair: optimal cutpoint, sensitivity and specificity there, and the AUC."""
-    curve = roc.roc_curve(pairs, PAIR)
     return (roc.optimal_cutpoints(curve, PAIR, ties)
                .join(roc.roc_auc(curve, PAIR), PAIR))
 
 
+def cutpoint_table(pairs: DataFrame, ties: str = "median") -> DataFrame:
+    return cutpoints_from_curve(roc.roc_curve(pairs, PAIR), ties)
+
+
 def thresholds_from_cutpoints(cutpoints: DataFrame) -> DataFrame:
     """Lowest cutpoint of each biome over its paired biomes."""
     return cutpoints.groupBy("biome").agg(F.min("cutpoint").alias("threshold1"))

@@ -119,9 +119,13 @@ class ModernWorkflow:
     def pairs(self) -> DataFrame:
         return calibration.pair_scores(self.test_matrix, self.params.biomes)
 
+    @cached_property
+    def curve(self) -> DataFrame:
+        return materialize(calibration.roc_curves(self.pairs))
+
     @cached_property
     def cutpoints(self) -> DataFrame:
-        return materialize(calibration.cutpoint_table(self.pairs))
+        return materialize(calibration.cutpoints_from_curve(self.curve))
 
     @cached_property
     def thresholds(self) -> DataFrame:

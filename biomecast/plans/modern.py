@@ -1,9 +1,9 @@
 """Modern surface samples: cleaning, diversity filter, split and biome profiles.
 
 Data stays long, ``(id_sample, name, value)``, so the number of taxa is never
-baked into a plan. The wide count table is deduplicated once by sample id;
-that shuffle hash-partitions the rows by ``id_sample``, and the join with the
-metadata and every per-sample window after it reuse that partitioning.
+baked into a plan. The wide count table is unpivoted and deduplicated once;
+the join with the metadata is a broadcast or a sort-merge join on
+``id_sample`` and every per-sample window after it reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -25,13 +25,16 @@ PREPARED_COLUMNS = ["id_sample", "id_site", "id_entity", "latitude", "longitude"
 def counts_to_long(wide: DataFrame) -> DataFrame:
     """Wide counts to ``(id_sample, name, value)`` rows of recorded cells.
 
-    Repeated count rows are copies of one sample, so one row per sample id is
-    kept. Zeros stay (counted and absent); null cells give no row.
+    Repeated count rows are exact copies of one sample, so distinct long rows
+    remove them. Deduplicating after the unpivot keeps the shuffled rows
+    narrow (whole-stage code generation stops at 100 columns), and a later
+    filter on ``value`` is pushed below the distinct. Zeros stay (counted
+    and absent); null cells give no row.
     """
     taxa = [c for c in wide.columns if c != "id_sample"]
-    return (wide.dropDuplicates(["id_sample"])
-                .unpivot(["id_sample"], taxa, "name", "value")
-                .where(F.col("value").isNotNull()))
+    return (wide.unpivot(["id_sample"], taxa, "name", "value")
+                .where(F.col("value").isNotNull())
+                .distinct())
 
 
 def orphan_count_rows(wide: DataFrame, meta: DataFrame) -> DataFrame:
