@@ -213,6 +213,11 @@ def dominant_biomes(predictions: DataFrame) -> DataFrame:
                        F.col("_w.score_sum").alias("score_sum")))
 
 
+def slice_label(centre: str = "centre", half_width: float = 150.0):
+    """Map title of a time slice, such as ``6000±150yr``."""
+    return F.format_string(f"%d±%dyr", F.col(centre).cast("long"), F.lit(int(half_width)))
+
+
 def count_conflicts(counts: DataFrame) -> DataFrame:
     """(sample, taxon) pairs with two or more different non-null counts."""
     return (counts.where(F.col("count").isNotNull())

@@ -85,3 +85,8 @@ def test_dominant_biome_ties(spark):
         "latitude double, longitude double")
     got = {r["id_entity"]: (r["predicted_biome"], r["n_samples"]) for r in fossil.dominant_biomes(preds).collect()}
     assert got == {1: ("TUND", 1), 2: ("STEP", 2)}
+
+
+def test_slice_label(spark):
+    df = spark.createDataFrame([(6000.0,)], "centre double")
+    assert df.select(fossil.slice_label().alias("t")).first()["t"] == "6000±150yr"
