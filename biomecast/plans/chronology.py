@@ -125,7 +125,7 @@ def interpolated_ages(numbered: DataFrame, clean: DataFrame, hiatuses: DataFrame
     Dates at one depth merge into their mean age. Rows are ordered by depth,
     then hiatus, date, sample, so a date or sample at a hiatus depth belongs
     to the deeper segment. The nearest event above and below each sample is
-    found with running ``last``/``first`` frames; a hiatus on either side, or
+    found with running ``last`` frames in both directions; a hiatus on either side, or
     no date at all, gives a null age.
     """
     dates = (clean.where(F.col("depth").isNotNull())
@@ -142,11 +142,12 @@ def interpolated_ages(numbered: DataFrame, clean: DataFrame, hiatuses: DataFrame
     events = dates.unionByName(breaks).unionByName(samples)
     marker = F.when(F.col("kind") < 2, F.struct(F.col("depth").alias("d"), F.col("age").alias("a"),
                                                 (F.col("kind") == 0).alias("brk")))
-    order = Window.partitionBy("id_entity").orderBy("depth", "kind", "id_sample")
-    above = F.last(marker, ignorenulls=True).over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    below = F.first(marker, ignorenulls=True).over(
-        order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # Both sides are running frames (one per sort direction): a frame that
+    # ends at the partition's last row would be re-evaluated for every row.
+    down = Window.partitionBy("id_entity").orderBy("depth", "kind", "id_sample")
+    up = Window.partitionBy("id_entity").orderBy(F.desc("depth"), F.desc("kind"), F.desc("id_sample"))
+    above = F.last(marker, ignorenulls=True).over(down.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    below = F.last(marker, ignorenulls=True).over(up.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d, a, b = F.col("depth"), F.col("_up"), F.col("_down")
     usable_up = a.isNotNull() & ~a["brk"]
     usable_down = b.isNotNull() & ~b["brk"]
