@@ -65,7 +65,9 @@ def fossil_percentages(parsed: DataFrame, counts: DataFrame, region: dict = REGI
     """
     kept = parsed.where(strictly_inside(F.col("longitude"), F.col("latitude"), region)
                         & (F.col("age") <= max_age)).select(*SAMPLE_KEYS)
-    rows = summed_counts(counts).join(kept, "id_sample")
+    # One shuffle by sample id serves the deduplicating sum, the join and the
+    # per-sample window; repeated rows are too rare for map-side combining.
+    rows = summed_counts(counts.repartition("id_sample")).join(kept, "id_sample")
     total = F.sum("count").over(Window.partitionBy("id_sample"))
     return (rows.withColumn("_total", total).where(F.col("_total") > 0)
                 .select(*SAMPLE_KEYS, F.col("taxon").alias("name"),
