@@ -138,3 +138,42 @@ def test_input_files_rerun_skips_done_chunks(spark, out_dir):
     files = age_model_files.read_age_model_inputs(spark, out_dir)
     assert sorted(r["clean_name"] for r in files["dates"].collect()) == ["A", "B"]
     assert [r["clean_name"] for r in files["hiatuses"].collect()] == ["B"]
+
+
+def _interpolate_by_hand(dates, breaks, depth):
+    """Age at ``depth`` from (depth, age) dates and hiatus depths, written plainly."""
+    seg = sum(1 for h in breaks if h <= depth)
+    same = [(d, a) for d, a in dates if sum(1 for h in breaks if h <= d) == seg]
+    at = [a for d, a in same if d == depth]
+    if at:
+        return sum(at) / len(at)
+    above = [d for d, _ in same if d < depth]
+    below = [d for d, _ in same if d > depth]
+    if not above or not below:
+        return None
+    d1, d2 = max(above), min(below)
+    a1 = sum(a for d, a in same if d == d1) / sum(1 for d, _ in same if d == d1)
+    a2 = sum(a for d, a in same if d == d2) / sum(1 for d, _ in same if d == d2)
+    return a1 + (depth - d1) * (a2 - a1) / (d2 - d1)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_interpolation_matches_by_hand_on_tables(spark, data_dir, folder):
+    from biomecast.sources.tables import Tables
+    t = Tables(spark, f"{data_dir}/{folder}")
+    clean = chronology.clean_dates(t.core_dates, t.fossil_entities)
+    breaks = chronology.hiatus_depths(t.core_dates, t.fossil_entities)
+    numbered = chronology.numbered_depths(t.fossil_samples, t.fossil_entities)
+    got = {r["id_sample"]: r["age"] for r in chronology.interpolated_ages(numbered, clean, breaks).collect()}
+    dates, cuts = {}, {}
+    for r in clean.where(F.col("depth").isNotNull()).collect():
+        dates.setdefault(r["id_entity"], []).append((r["depth"], r["age"]))
+    for r in breaks.where(F.col("depth").isNotNull()).collect():
+        cuts.setdefault(r["id_entity"], set()).add(r["depth"])
+    rows = numbered.where(F.col("depth").isNotNull()).collect()
+    assert len(got) == len(rows) and any(v is not None for v in got.values())
+    for r in rows:
+        want = _interpolate_by_hand(dates.get(r["id_entity"], []), cuts.get(r["id_entity"], set()), r["depth"])
+        assert (got[r["id_sample"]] is None) == (want is None), r
+        if want is not None:
+            assert got[r["id_sample"]] == pytest.approx(want, rel=1e-9, abs=1e-9)
