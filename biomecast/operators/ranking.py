@@ -97,3 +97,24 @@ def modal_value(df: DataFrame, keys: Sequence[str], value: str, weight_id: str,
     # The smallest (-count, value) struct is the most frequent, byte-order-first value.
     pick = F.min(F.struct((-F.col("_n")).alias("neg"), F.col(value).alias("v")))
     return per_value.groupBy(*keys).agg(pick.alias("_pick")).select(*keys, F.col("_pick.v").alias(out))
+
+
+def bucketed_lag(df: DataFrame, partition_cols: Sequence[str], order_col: str, value_col: str,
+                 bucket: Column, out: str) -> DataFrame:
+    """``lag(value_col)`` within ``partition_cols`` in ``order_col`` order (values unique).
+
+    Each bucket lags its own rows; the first row of a bucket takes the last
+    value of the nearest earlier bucket, found by a window over the small
+    table of bucket ends. ``bucket`` must be non-decreasing in ``order_col``.
+    """
+    parts = list(partition_cols)
+    d = df.withColumn(_BUCKET, bucket)
+    local = Window.partitionBy(*parts, _BUCKET).orderBy(order_col)
+    d = (d.withColumn(out, F.lag(value_col).over(local))
+          .withColumn("_first", F.row_number().over(local) == 1))
+    ends = d.groupBy(*parts, _BUCKET).agg(F.max_by(value_col, order_col).alias("_last"))
+    before = Window.partitionBy(*parts).orderBy(_BUCKET)
+    carry = ends.select(*parts, _BUCKET, F.lag("_last").over(before).alias("_carry"))
+    return (d.join(carry, [*parts, _BUCKET])
+             .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out)))
+             .drop(_BUCKET, "_first", "_carry"))

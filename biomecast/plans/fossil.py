@@ -19,6 +19,7 @@ from biomecast.constants import (
 )
 from biomecast.functions.columns import decimal_number, strictly_inside
 from biomecast.operators.binning import overlapping_bins, time_slices
+from biomecast.operators.ranking import bucketed_lag
 from biomecast.plans.model import BiomeModel
 from biomecast.plans.scoring import best_biomes, score_matrix
 from biomecast.session import materialize
@@ -139,11 +140,17 @@ def sliced(predictions: DataFrame) -> DataFrame:
     return time_slices(predictions.select("id_sample", "predicted_biome", "id_entity", "age"))
 
 
+# Sample ids are split into blocks of this many consecutive ids when ordering
+# an entity's samples, so one very large core is not ordered by one task.
+ID_BLOCK_BITS = 10
+
+
 def age_gaps(predictions: DataFrame) -> DataFrame:
     """Age minus the previous sample's age within the entity, in sample-id order."""
-    w = Window.partitionBy("id_entity").orderBy("id_sample")
-    return (predictions.select("id_entity", "id_sample", "age").distinct()
-                       .withColumn("gap", F.col("age") - F.lag("age").over(w)))
+    rows = predictions.select("id_entity", "id_sample", "age").distinct()
+    lagged = bucketed_lag(rows, ["id_entity"], "id_sample", "age",
+                          F.shiftright(F.col("id_sample"), ID_BLOCK_BITS), "_prev")
+    return lagged.select("id_entity", "id_sample", "age", (F.col("age") - F.col("_prev")).alias("gap"))
 
 
 def mean_resolution(gaps: DataFrame) -> DataFrame:

@@ -90,3 +90,18 @@ def test_dominant_biome_ties(spark):
 def test_slice_label(spark):
     df = spark.createDataFrame([(6000.0,)], "centre double")
     assert df.select(fossil.slice_label().alias("t")).first()["t"] == "6000±150yr"
+
+
+def test_gaps_across_id_blocks_match_plain_lag(spark):
+    import random
+    rnd = random.Random(11)
+    rows = [(e, sid, float(rnd.randint(0, 12000))) for e in (1, 2)
+            for sid in rnd.sample(range(0, 50000), 700)]
+    preds = spark.createDataFrame(rows, "id_entity long, id_sample long, age double")
+    got = {r["id_sample"]: r["gap"] for r in fossil.age_gaps(preds).collect()}
+    want = {}
+    for e in (1, 2):
+        ordered = sorted((sid, age) for ent, sid, age in rows if ent == e)
+        for i, (sid, age) in enumerate(ordered):
+            want[sid] = None if i == 0 else age - ordered[i - 1][1]
+    assert got == want
