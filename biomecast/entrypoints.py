@@ -17,7 +17,7 @@ from biomecast.constants import (
     BIOMES, COARSEN_FACTORS, MAX_SCENARIOS, SCENARIO_ACC, SCENARIO_THICK,
 )
 from biomecast.plans import (
-    age_models, calibration, chronology, evaluation, fossil, modern, spatial, summaries,
+    age_models, chronology, evaluation, fossil, modern, spatial, summaries,
 )
 from biomecast.plans.model import BiomeModel, ModernWorkflow
 from biomecast.plans.scoring import profiles_wide, scores_long

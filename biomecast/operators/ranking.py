@@ -118,3 +118,29 @@ def bucketed_lag(df: DataFrame, partition_cols: Sequence[str], order_col: str, v
     return (d.join(carry, [*parts, _BUCKET])
              .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out)))
              .drop(_BUCKET, "_first", "_carry"))
+
+
+def bucketed_fill(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[Column],
+                  bucket: Column, value: Column, out: str) -> DataFrame:
+    """Running ``last(value, ignorenulls=True)`` within ``partition_cols`` (a forward fill).
+
+    ``order_cols`` are ascending expressions (negate them to fill the other
+    way) that order rows uniquely; ``bucket`` must be non-decreasing along
+    them. Each bucket fills its own rows; rows before the bucket's first
+    value take the last value of the earlier buckets, found by a window over
+    the small table of bucket ends.
+    """
+    parts = list(partition_cols)
+    keys = [c.alias(f"_k{i}") for i, c in enumerate(order_cols)]
+    d = df.withColumn(_BUCKET, bucket).withColumn("_v", value).withColumn("_key", F.struct(*keys))
+    local = (Window.partitionBy(*parts, _BUCKET).orderBy("_key")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    d = d.withColumn(out, F.last("_v", ignorenulls=True).over(local))
+    ends = (d.where(F.col("_v").isNotNull())
+             .groupBy(*parts, _BUCKET).agg(F.max_by("_v", "_key").alias("_end")))
+    before = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = d.select(*parts, _BUCKET).distinct().join(ends, [*parts, _BUCKET], "left")
+    carry = buckets.select(*parts, _BUCKET, F.last("_end", ignorenulls=True).over(before).alias("_carry"))
+    return (d.join(carry, [*parts, _BUCKET])
+             .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
+             .drop(_BUCKET, "_v", "_key", "_carry"))

@@ -8,7 +8,7 @@ with partial aggregation, so one very large core does not dominate a task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biomecast.constants import (
@@ -16,7 +16,7 @@ from biomecast.constants import (
 )
 from biomecast.functions.columns import contains_any, decimal_number, null_codes
 from biomecast.functions.names import clean_name
-from biomecast.operators.ranking import bucketed_row_number
+from biomecast.operators.ranking import bucketed_fill, bucketed_row_number
 
 CLEAN_COLUMNS = ["id_date", "id_entity", "entity_name", "lab_num", "age", "error", "depth", "cc"]
 
@@ -125,7 +125,7 @@ def interpolated_ages(numbered: DataFrame, clean: DataFrame, hiatuses: DataFrame
     Dates at one depth merge into their mean age. Rows are ordered by depth,
     then hiatus, date, sample, so a date or sample at a hiatus depth belongs
     to the deeper segment. The nearest event above and below each sample is
-    found with running ``last`` frames in both directions; a hiatus on either side, or
+    found with bucketed forward fills in both directions; a hiatus on either side, or
     no date at all, gives a null age.
     """
     dates = (clean.where(F.col("depth").isNotNull())
@@ -142,20 +142,24 @@ def interpolated_ages(numbered: DataFrame, clean: DataFrame, hiatuses: DataFrame
     events = dates.unionByName(breaks).unionByName(samples)
     marker = F.when(F.col("kind") < 2, F.struct(F.col("depth").alias("d"), F.col("age").alias("a"),
                                                 (F.col("kind") == 0).alias("brk")))
-    # Both sides are running frames (one per sort direction): a frame that
-    # ends at the partition's last row would be re-evaluated for every row.
-    down = Window.partitionBy("id_entity").orderBy("depth", "kind", "id_sample")
-    up = Window.partitionBy("id_entity").orderBy(F.desc("depth"), F.desc("kind"), F.desc("id_sample"))
-    above = F.last(marker, ignorenulls=True).over(down.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    below = F.last(marker, ignorenulls=True).over(up.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # The nearest event above is a forward fill in (depth, kind, id) order and
+    # the nearest below a fill in the reverse order; both run per depth bucket
+    # with a carry from earlier buckets, so one long core is split over many
+    # tasks. Only samples carry an id, and one event at most sits at a depth
+    # and kind, so the order is unique.
+    sid = F.coalesce(F.col("id_sample"), F.lit(-1).cast("long"))
+    depth_bucket = F.floor(F.col("depth") / DEPTH_BUCKET_CM)
+    filled = bucketed_fill(events, ["id_entity"], [F.col("depth"), F.col("kind"), sid],
+                           depth_bucket, marker, "_up")
+    filled = bucketed_fill(filled, ["id_entity"], [-F.col("depth"), -F.col("kind"), -sid],
+                           -depth_bucket, marker, "_down")
     d, a, b = F.col("depth"), F.col("_up"), F.col("_down")
     usable_up = a.isNotNull() & ~a["brk"]
     usable_down = b.isNotNull() & ~b["brk"]
     age = (F.when(usable_up & (a["d"] == d), a["a"])
             .when(usable_up & usable_down,
                   a["a"] + (d - a["d"]) * (b["a"] - a["a"]) / (b["d"] - a["d"])))
-    return (events.withColumn("_up", above).withColumn("_down", below)
-                  .where(F.col("kind") == 2)
+    return (filled.where(F.col("kind") == 2)
                   .select("id_entity", "id_sample", "depth", age.alias("age")))
 
 
