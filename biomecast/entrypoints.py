@@ -304,6 +304,11 @@ def fossil_slice_maps(spark: SparkSession, base: str, out_dir: str | None = None
     return _write_read(maps, out, partition_by="centre")
 
 
+def biome_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Where each entity's dominant biome changes from one millennial slice to the next."""
+    return fossil.biome_transitions(fossil.dominant_biomes(fossil_workflow(spark, base).predictions))
+
+
 def fossil_count_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return fossil.count_conflicts(Tables(spark, base).fossil_counts)
 

@@ -222,6 +222,22 @@ def dominant_biomes(predictions: DataFrame) -> DataFrame:
                        F.col("_w.score_sum").alias("score_sum")))
 
 
+def biome_transitions(maps: DataFrame) -> DataFrame:
+    """Changes of an entity's dominant biome between consecutive slices with data.
+
+    Slices are taken from oldest to youngest; a row marks each slice whose
+    dominant biome differs from that of the entity's previous (older) slice.
+    An entity has at most one row per slice, so its window is small.
+    """
+    w = Window.partitionBy("id_entity").orderBy(F.desc("centre"))
+    return (maps.withColumn("from_centre", F.lag("centre").over(w))
+                .withColumn("from_biome", F.lag("predicted_biome").over(w))
+                .where(F.col("from_biome").isNotNull() & (F.col("from_biome") != F.col("predicted_biome")))
+                .select("id_entity", "latitude", "longitude", "from_centre",
+                        F.col("centre").alias("to_centre"), "from_biome",
+                        F.col("predicted_biome").alias("to_biome")))
+
+
 def slice_label(centre: str = "centre", half_width: float = 150.0):
     """Map title of a time slice, such as ``6000±150yr``."""
     return F.format_string(f"%d±%dyr", F.col(centre).cast("long"), F.lit(int(half_width)))
