@@ -100,12 +100,14 @@ def modal_value(df: DataFrame, keys: Sequence[str], value: str, weight_id: str,
 
 
 def bucketed_lag(df: DataFrame, partition_cols: Sequence[str], order_col: str, value_col: str,
-                 bucket: Column, out: str) -> DataFrame:
+                 bucket: Column, out: str, cyclic: bool = False) -> DataFrame:
     """``lag(value_col)`` within ``partition_cols`` in ``order_col`` order (values unique).
 
     Each bucket lags its own rows; the first row of a bucket takes the last
     value of the nearest earlier bucket, found by a window over the small
     table of bucket ends. ``bucket`` must be non-decreasing in ``order_col``.
+    With ``cyclic`` the group's first row takes the group's last value (the
+    previous vertex of a closed ring), instead of null.
     """
     parts = list(partition_cols)
     d = df.withColumn(_BUCKET, bucket)
@@ -114,7 +116,11 @@ def bucketed_lag(df: DataFrame, partition_cols: Sequence[str], order_col: str, v
           .withColumn("_first", F.row_number().over(local) == 1))
     ends = d.groupBy(*parts, _BUCKET).agg(F.max_by(value_col, order_col).alias("_last"))
     before = Window.partitionBy(*parts).orderBy(_BUCKET)
-    carry = ends.select(*parts, _BUCKET, F.lag("_last").over(before).alias("_carry"))
+    carry_value = F.lag("_last").over(before)
+    if cyclic:
+        whole = before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        carry_value = F.coalesce(carry_value, F.last("_last").over(whole))
+    carry = ends.select(*parts, _BUCKET, carry_value.alias("_carry"))
     return (d.join(carry, [*parts, _BUCKET])
              .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out)))
              .drop(_BUCKET, "_first", "_carry"))

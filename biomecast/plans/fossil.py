@@ -49,12 +49,17 @@ def parse_samples(samples: DataFrame, entities: DataFrame) -> tuple[DataFrame, D
 def summed_counts(counts: DataFrame) -> DataFrame:
     """Non-null counts per (sample, taxon): exact repeats once, then summed.
 
-    ``sum(DISTINCT count)`` over the pair is exactly that rule and needs no
-    separate deduplication shuffle.
+    The distinct ``(sample, taxon, count)`` rows are combined map-side before
+    their shuffle, so even a group of copies holding a large share of all
+    rows leaves each input task as one row. The deduplicated rows are then
+    shuffled once by ``id_sample``, which also serves the join with the
+    samples and the per-sample total that follow.
     """
-    return (counts.where(F.col("count").isNotNull())
-                  .groupBy("id_sample", "taxon")
-                  .agg(F.sum_distinct("count").alias("count")))
+    distinct = (counts.where(F.col("count").isNotNull())
+                      .select("id_sample", "taxon", "count").distinct())
+    return (distinct.repartition("id_sample")
+                    .groupBy("id_sample", "taxon")
+                    .agg(F.sum("count").alias("count")))
 
 
 def fossil_percentages(parsed: DataFrame, counts: DataFrame, region: dict = REGION,
@@ -66,9 +71,7 @@ def fossil_percentages(parsed: DataFrame, counts: DataFrame, region: dict = REGI
     """
     kept = parsed.where(strictly_inside(F.col("longitude"), F.col("latitude"), region)
                         & (F.col("age") <= max_age)).select(*SAMPLE_KEYS)
-    # One shuffle by sample id serves the deduplicating sum, the join and the
-    # per-sample window; repeated rows are too rare for map-side combining.
-    rows = summed_counts(counts.repartition("id_sample")).join(kept, "id_sample")
+    rows = summed_counts(counts).join(kept, "id_sample")
     total = F.sum("count").over(Window.partitionBy("id_sample"))
     return (rows.withColumn("_total", total).where(F.col("_total") > 0)
                 .select(*SAMPLE_KEYS, F.col("taxon").alias("name"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biomecast.constants import CLIP_EXTENT, COARSEN_FACTORS, DISPLAY_BREAKS
+from biomecast.operators.ranking import bucketed_lag, bucketed_row_number, bucketed_running_sum
 
 CELL_COLUMNS = ["gx", "gy", "x", "y", "code"]
 
@@ -46,15 +47,32 @@ def crop_to_bounds(cells: DataFrame, bounds: dict[str, float]) -> DataFrame:
                        & F.col("y").between(bounds["y_min"], bounds["y_max"]))
 
 
+# A ring's vertices are ordered in blocks of this many consecutive sequence
+# numbers (as a power of two), so one very long ring is not ordered by a
+# single task.
+SEQ_BLOCK_BITS = 10
+
+
+def _neighbour(vertices: DataFrame, keys: Sequence[str], after: bool, bits: int) -> DataFrame:
+    """Add ``_nb``, the struct ``(x, y)`` of the previous (or next) vertex of the ring.
+
+    The ring is closed: the first vertex's previous one is the last, and the
+    last vertex's next one is the first. Sequence numbers must be unique.
+    """
+    seq = F.col("seq").cast("long")
+    order = -seq if after else seq
+    block = F.shiftright(seq, bits)
+    d = vertices.withColumn("_pt", F.struct("x", "y")).withColumn("_order", order)
+    return bucketed_lag(d, keys, "_order", "_pt", -block if after else block, "_nb",
+                        cyclic=True).drop("_pt", "_order")
+
+
 def ring_edges(rings: DataFrame) -> DataFrame:
     """Edges between consecutive vertices of each ring, closing last to first."""
-    w = Window.partitionBy("polygon_id", "ring_id").orderBy("seq")
-    first = Window.partitionBy("polygon_id", "ring_id").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
     v = rings.select("polygon_id", "ring_id", "seq", "x", "y").distinct()
-    return (v.withColumn("x2", F.coalesce(F.lead("x").over(w), F.first("x").over(first)))
-             .withColumn("y2", F.coalesce(F.lead("y").over(w), F.first("y").over(first)))
-             .select("polygon_id", "ring_id", F.col("x").alias("x1"), F.col("y").alias("y1"), "x2", "y2"))
+    return (_neighbour(v, ["polygon_id", "ring_id"], after=True, bits=SEQ_BLOCK_BITS)
+            .select("polygon_id", "ring_id", F.col("x").alias("x1"), F.col("y").alias("y1"),
+                    F.col("_nb.x").alias("x2"), F.col("_nb.y").alias("y2")))
 
 
 # Edges and grid rows meet on latitude bands of this many degrees.
@@ -94,12 +112,13 @@ def land_mask(cells: DataFrame, rings: DataFrame) -> DataFrame:
                              (("gx", "long"), ("gy", "long"), ("code", "int"), ("resolution", "double"))]))
     points = cells.select("y", "x", F.lit(0).alias("delta"), F.lit(1).alias("_kind"),
                           "gx", "gy", "code", "resolution")
-    # Sweep each grid row west to east; interval ends sort before cells at the same x.
-    sweep = Window.partitionBy("y").orderBy("x", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    return (events.unionByName(points)
-                  .withColumn("_cover", F.sum("delta").over(sweep))
-                  .where((F.col("_kind") == 1) & (F.col("_cover") > 0))
-                  .select("gx", "gy", "x", "y", "code", "resolution"))
+    # Sweep each grid row west to east; interval ends sort before cells at the
+    # same x. The running sum runs per longitude band of the row with a carry
+    # from the bands west of it, so a long grid row is split over many tasks.
+    swept = bucketed_running_sum(events.unionByName(points), ["y"], [F.col("x"), F.col("_kind")],
+                                 F.floor(F.col("x") / BAND_DEGREES), ["delta"])
+    return (swept.where((F.col("_kind") == 1) & (F.col("cum_delta") > 0))
+                 .select("gx", "gy", "x", "y", "code", "resolution"))
 
 
 def display_classes(cells: DataFrame, breaks: Sequence[int] = DISPLAY_BREAKS) -> DataFrame:
@@ -166,12 +185,10 @@ def clip_rings(rings: DataFrame, extent: dict[str, float] = CLIP_EXTENT) -> Data
     cur = rings.select(*keys, F.col("seq").cast("long").alias("seq"), "x", "y").distinct()
     planes = [("x", ">=", extent["x_min"]), ("x", "<=", extent["x_max"]),
               ("y", ">=", extent["y_min"]), ("y", "<=", extent["y_max"])]
-    for axis, op, bound in planes:
-        w = Window.partitionBy(*keys).orderBy("seq")
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        px = F.coalesce(F.lag("x").over(w), F.last("x").over(whole))
-        py = F.coalesce(F.lag("y").over(w), F.last("y").over(whole))
-        d = cur.withColumn("px", px).withColumn("py", py)
+    # Each pass doubles the sequence numbers, so the block width doubles too.
+    for step, (axis, op, bound) in enumerate(planes):
+        d = (_neighbour(cur, keys, after=False, bits=SEQ_BLOCK_BITS + step)
+             .withColumn("px", F.col("_nb.x")).withColumn("py", F.col("_nb.y")).drop("_nb"))
 
         def inside(c):
             return c >= bound if op == ">=" else c <= bound
@@ -192,8 +209,9 @@ def clip_rings(rings: DataFrame, extent: dict[str, float] = CLIP_EXTENT) -> Data
                     .otherwise(F.array().cast("array<struct<k:int,x:double,y:double>>")))
         cur = (d.select(*keys, "seq", F.inline(emitted))
                 .select(*keys, (F.col("seq") * 2 + F.col("k")).alias("seq"), "x", "y"))
-    w = Window.partitionBy(*keys).orderBy("seq")
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    return (cur.withColumn("_n", n).where(F.col("_n") >= 3)
-               .select(F.col("polygon_id").cast("int"), F.col("ring_id").cast("int"),
-                       (F.row_number().over(w) - 1).cast("int").alias("seq"), "x", "y"))
+    bits = SEQ_BLOCK_BITS + len(planes)
+    kept = cur.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 3).select(*keys)
+    numbered = bucketed_row_number(cur.join(kept, keys, "left_semi"), keys, [F.col("seq")],
+                                   F.shiftright(F.col("seq"), bits), name="_rn")
+    return numbered.select(F.col("polygon_id").cast("int"), F.col("ring_id").cast("int"),
+                           (F.col("_rn") - 1).cast("int").alias("seq"), "x", "y")
