@@ -10,6 +10,10 @@ Every public function takes and returns DataFrames; nothing sample-sized is
 collected to the driver.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from biomecast.constants import BIOMES, FOREST_BIOMES, LABEL_TO_CODE
 from biomecast.session import build_session, checkpoint_root, scratch_path
 
@@ -21,3 +25,8 @@ __all__ = [
     "checkpoint_root",
     "scratch_path",
 ]
+
+# The few per-group Python functions (age models, stream state) run in
+# Python workers. Pickling this package's functions by value ships their
+# code with the task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

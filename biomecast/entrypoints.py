@@ -329,8 +329,7 @@ def export_predictions_csv(spark: SparkSession, base: str, out_dir: str | None =
     out = f"{_out(spark, out_dir, 'export_predictions_csv')}/predictions_csv"
     csv_io.write_csv(preds, out)
     back = csv_io.read_csv(spark, out, preds.schema)
-    mismatch = preds.exceptAll(back).limit(1).count() + back.exceptAll(preds).limit(1).count()
-    if mismatch:
+    if csv_io.row_fingerprint(preds) != csv_io.row_fingerprint(back):
         raise ValueError("the CSV export does not read back to the written rows")
     return back
 
@@ -392,6 +391,13 @@ def interpolated_sample_ages(spark: SparkSession, base: str) -> DataFrame:
     return chronology.interpolated_ages(numbered, clean, breaks)
 
 
+def fossil_age_model_ages(spark: SparkSession, base: str) -> DataFrame:
+    """Every fossil sample's age, filled from the interpolated age model where the table has none."""
+    _, clean, breaks, numbered, _ = _age_inputs(spark, base)
+    model_ages = chronology.interpolated_ages(numbered, clean, breaks)
+    return chronology.sample_ages_with_model(Tables(spark, base).fossil_samples, model_ages)
+
+
 def prepare_age_model_inputs(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Per-entity summary; writes each writable entity's inputs under its clean name."""
     _, clean, breaks, numbered, summary = _age_inputs(spark, base)

@@ -163,6 +163,25 @@ def interpolated_ages(numbered: DataFrame, clean: DataFrame, hiatuses: DataFrame
                   .select("id_entity", "id_sample", "depth", age.alias("age")))
 
 
+def sample_ages_with_model(samples: DataFrame, model_ages: DataFrame) -> DataFrame:
+    """Each fossil sample's age from its table, or from the age model where the table has none.
+
+    ``model_ages`` holds ``(id_sample, age)`` from an age-depth model, such as
+    :func:`interpolated_ages`. A numeric table age wins; a sample whose table
+    age is missing or not a number takes the model's age. ``age_source`` says
+    which one was used and is null when neither gives an age. Both inputs hold
+    one row per sample, so the join is one-to-one.
+    """
+    table = samples.select("id_sample", "id_entity", F.col("depth_cm").alias("depth"),
+                           decimal_number(F.col("age")).alias("table_age"))
+    model = model_ages.select("id_sample", F.col("age").alias("model_age"))
+    source = (F.when(F.col("table_age").isNotNull(), F.lit("table"))
+               .when(F.col("model_age").isNotNull(), F.lit("model")))
+    return (table.join(model, "id_sample", "left")
+                 .select("id_sample", "id_entity", "depth", "table_age", "model_age",
+                         F.coalesce("table_age", "model_age").alias("age"), source.alias("age_source")))
+
+
 def age_model_summary(entities: DataFrame, clean: DataFrame, numbered: DataFrame,
                       hiatuses: DataFrame) -> DataFrame:
     """Per entity with a clean date: name, row counts and whether it can be written.

@@ -32,7 +32,11 @@ def counts_to_long(wide: DataFrame) -> DataFrame:
     and absent); null cells give no row.
     """
     taxa = [c for c in wide.columns if c != "id_sample"]
-    return (wide.unpivot(["id_sample"], taxa, "name", "value")
+    # Exploding one taxon -> count map is a single generator; it plans and
+    # runs faster than an unpivot (Expand) with one projection per column.
+    cells = F.map_from_arrays(F.array(*[F.lit(t) for t in taxa]),
+                              F.array(*[F.col(t).cast("double") for t in taxa]))
+    return (wide.select("id_sample", F.explode(cells).alias("name", "value"))
                 .where(F.col("value").isNotNull())
                 .distinct())
 
@@ -154,8 +158,11 @@ def biome_profiles(train_pct: DataFrame, supported: DataFrame) -> DataFrame:
                              F.avg("percent").alias("m"), F.var_pop("percent").alias("v")))
     vocabulary = supported.select("name").distinct()
     # Every trained biome gets a row for every vocabulary taxon. Both lists are
-    # bounded by the schema (labels, taxon columns), so the grid is small.
-    biomes = [r["pnv"] for r in counts.select("pnv").orderBy("pnv").collect()]
+    # bounded by the schema (labels, taxon columns), so the grid is small. A
+    # label with training samples has supported taxa, so the labels are read
+    # from the small supported table; the inner join with ``counts`` keeps
+    # exactly the labels that have training rows.
+    biomes = [r["pnv"] for r in supported.select("pnv").distinct().orderBy("pnv").collect()]
     if not biomes:
         return train_pct.sparkSession.createDataFrame(
             [], "biome string, name string, mean_taxa double, sd_taxa double")

@@ -176,3 +176,15 @@ def test_interpolation_matches_by_hand_on_tables(spark, data_dir, folder):
         assert (got[r["id_sample"]] is None) == (want is None), r
         if want is not None:
             assert got[r["id_sample"]] == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+
+def test_model_ages_fill_missing_table_ages(spark):
+    samples = spark.createDataFrame(
+        [(1, 1, 10.0, "120"), (2, 1, 20.0, "NA"), (3, 1, 25.0, None), (4, 1, 40.0, " 5e3"), (5, 2, 5.0, "")],
+        "id_sample long, id_entity long, depth_cm double, age string")
+    model = spark.createDataFrame([(1, 100.0), (2, 200.0), (3, 250.0), (4, None)], "id_sample long, age double")
+    got = {r["id_sample"]: (r["table_age"], r["model_age"], r["age"], r["age_source"])
+           for r in chronology.sample_ages_with_model(samples, model).collect()}
+    assert got == {1: (120.0, 100.0, 120.0, "table"), 2: (None, 200.0, 200.0, "model"),
+                   3: (None, 250.0, 250.0, "model"), 4: (5000.0, None, 5000.0, "table"),
+                   5: (None, None, None, None)}

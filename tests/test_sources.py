@@ -30,3 +30,18 @@ def test_model_save_load_exact(spark, out_dir):
     assert loaded.params == ModelParams()
     assert sorted(map(tuple, loaded.as_table().collect())) == \
         [("TUND", "a", 1.0 / 3.0, None, 0.912345678), ("TUND", "b", 0.0, 0.0, 0.912345678)]
+
+
+def test_row_fingerprint_tells_multisets_apart(spark):
+    schema = "id long, label string, v double"
+    base = [(1, "a", None), (1, "a", None), (2, None, 2.5)]
+    same = spark.createDataFrame(list(reversed(base)), schema).repartition(3)
+    fp = csv_io.row_fingerprint(spark.createDataFrame(base, schema))
+    assert csv_io.row_fingerprint(same) == fp
+    others = [
+        [(1, "a", None), (2, None, 2.5)],                   # one copy dropped
+        [(1, "a", None), (1, "a", None), (2, None, 2.25)],  # one value changed
+        [(1, None, None), (1, "a", None), (2, "a", 2.5)],   # nulls moved between rows
+    ]
+    for rows in others:
+        assert csv_io.row_fingerprint(spark.createDataFrame(rows, schema)) != fp
