@@ -57,19 +57,21 @@ def score_matrix(rows: DataFrame, profiles: DataFrame, keys: Sequence[str] = ("i
         aggs += [F.sum(term).alias(f"_sum_{tag}"), F.count(term).alias(f"_nterm_{tag}"),
                  F.count(mean).alias(f"_nmean_{tag}")]
     summed = joined.groupBy(*keys).agg(*aggs)
-    cols: list[Column] = [F.col(k) for k in keys]
+    # One projection builds every output column, which keeps the plan (and
+    # its analysis on the driver) small.
+    dists: list[Column] = []
+    flags: list[Column] = []
+    sims: list[Column] = []
     for b in biomes:
         tag = _safe(b)
         has_profile = F.col(f"_nmean_{tag}") > 0
         complete = F.col(f"_nterm_{tag}") == F.col("_rows")
         dist = F.when(has_profile & complete, F.sqrt(F.col(f"_sum_{tag}")))
-        cols.append(dist.alias(f"d_{tag}"))
-        cols.append(F.when(has_profile, F.lit(1)).alias(f"h_{tag}"))
-    out = summed.select(*cols)
-    for b in biomes:
-        tag = _safe(b)
-        out = out.withColumn(f"s_{tag}", round_score(F.exp(-F.col(f"d_{tag}") / scale)))
-    return out
+        dists.append(dist.alias(f"d_{tag}"))
+        flags.append(F.when(has_profile, F.lit(1)).alias(f"h_{tag}"))
+        sims.append(round_score(F.exp(-dist / scale)).alias(f"s_{tag}"))
+    cols = [F.col(k) for k in keys]
+    return summed.select(*cols, *[c for pair in zip(dists, flags) for c in pair], *sims)
 
 
 def scores_long(matrix: DataFrame, keys: Sequence[str] = ("id_sample",),

@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings that matter for the jobs in this library. Adaptive execution
 # re-plans joins from runtime sizes, coalesces small shuffle partitions and
 # splits skewed join partitions; UTC keeps timestamps comparable to the data.
+# Not recording the Python call site of every column function (it only adds
+# context to error messages) makes building the wide per-biome expressions
+# on the driver several times faster.
 RECOMMENDED_CONF: dict[str, str] = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
