@@ -398,6 +398,20 @@ def fossil_age_model_ages(spark: SparkSession, base: str) -> DataFrame:
     return chronology.sample_ages_with_model(Tables(spark, base).fossil_samples, model_ages)
 
 
+def fossil_model_age_biomes(spark: SparkSession, base: str) -> DataFrame:
+    """Fossil reconstruction on table ages filled from the age model, with the age's source.
+
+    Samples with a numeric table age get the same predictions as
+    :func:`reconstruct_fossil_biomes`; samples the table leaves undated are
+    classified at their interpolated age when it falls in the window.
+    """
+    t = Tables(spark, base)
+    ages = materialize(fossil_age_model_ages(spark, base))
+    fw = fossil.FossilWorkflow(t.fossil_samples, t.fossil_entities, t.fossil_counts,
+                               lambda: modern_workflow(spark, base).model, ages=ages)
+    return fw.predictions.join(ages.select("id_sample", "age_source"), "id_sample")
+
+
 def prepare_age_model_inputs(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Per-entity summary; writes each writable entity's inputs under its clean name."""
     _, clean, breaks, numbered, summary = _age_inputs(spark, base)

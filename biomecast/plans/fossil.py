@@ -46,6 +46,24 @@ def parse_samples(samples: DataFrame, entities: DataFrame) -> tuple[DataFrame, D
     return parsed, quarantined
 
 
+def samples_with_ages(ages: DataFrame, entities: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Samples with ready numeric ages, split like :func:`parse_samples`.
+
+    ``ages`` holds ``(id_sample, id_entity, depth, age)`` with ``age`` a
+    double, such as table ages filled from an age model. Samples without an
+    age go to the quarantine (``raw_age`` null).
+    """
+    positions = entities.select("id_entity", "latitude", "longitude")
+    parsed = (ages.where(F.col("age").isNotNull())
+                  .join(positions, "id_entity", "left")
+                  .select("id_sample", "id_entity", F.col("depth").alias("depth_cm"), "age",
+                          "latitude", "longitude"))
+    quarantined = (ages.where(F.col("age").isNull())
+                       .select("id_sample", "id_entity", F.col("depth").alias("depth_cm"),
+                               F.lit(None).cast("string").alias("raw_age")))
+    return parsed, quarantined
+
+
 def summed_counts(counts: DataFrame) -> DataFrame:
     """Non-null counts per (sample, taxon): exact repeats once, then summed.
 
@@ -98,9 +116,11 @@ class FossilWorkflow:
 
     def __init__(self, samples: DataFrame, entities: DataFrame, counts: DataFrame,
                  model: BiomeModel | Callable[[], BiomeModel], region: dict = REGION,
-                 max_age: float = MAX_AGE):
+                 max_age: float = MAX_AGE, ages: DataFrame | None = None):
+        """``ages`` (see :func:`samples_with_ages`) replaces the sample table's age text."""
         self.samples, self.entities, self.counts = samples, entities, counts
         self._model, self.region, self.max_age = model, region, max_age
+        self.ages = ages
 
     @cached_property
     def model(self) -> BiomeModel:
@@ -109,6 +129,8 @@ class FossilWorkflow:
 
     @cached_property
     def parsed_and_quarantine(self) -> tuple[DataFrame, DataFrame]:
+        if self.ages is not None:
+            return samples_with_ages(self.ages, self.entities)
         return parse_samples(self.samples, self.entities)
 
     @property

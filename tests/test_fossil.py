@@ -105,3 +105,19 @@ def test_gaps_across_id_blocks_match_plain_lag(spark):
         for i, (sid, age) in enumerate(ordered):
             want[sid] = None if i == 0 else age - ordered[i - 1][1]
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_model_age_biomes_extend_the_table_age_reconstruction(spark, data_dir, folder):
+    from biomecast import entrypoints as ep
+
+    base = f"{data_dir}/{folder}"
+    got = ep.fossil_model_age_biomes(spark, base)
+    want = ep.reconstruct_fossil_biomes(spark, base)
+    from_table = got.where(F.col("age_source") == "table").drop("age_source")
+    assert from_table.exceptAll(want).count() == 0 and want.exceptAll(from_table).count() == 0
+    ages = ep.fossil_age_model_ages(spark, base)
+    from_model = (got.where(F.col("age_source") == "model")
+                     .join(ages.select("id_sample", "table_age", "model_age"), "id_sample"))
+    assert from_model.where(F.col("table_age").isNotNull()
+                            | (F.col("age") != F.col("model_age")) | (F.col("age") > 12000)).count() == 0
