@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,6 +115,39 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
                         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
+# Values are paired with the whole grid in chunks of this many rows, which
+# bounds a task's working memory to chunk x points doubles.
+KDE_CHUNK_ROWS = 2048
+_SQRT_2PI = (2 * 3.141592653589793) ** 0.5
+
+
+def _kernel_sums(curve_keys: list[str], value: str, points: int):
+    """Per Arrow batch, the weighted kernel sums of every curve it holds at each grid point."""
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            parts = []
+            for key, g in pdf.groupby(curve_keys, sort=False, dropna=False):
+                lo, hi, h = float(g["_min"].iat[0]), float(g["_max"].iat[0]), float(g["_h"].iat[0])
+                grid = lo + np.arange(points) * (hi - lo) / (points - 1)
+                v = g[value].to_numpy(dtype="float64")
+                w = g["_w"].to_numpy(dtype="float64")
+                sums = np.zeros(points)
+                for at in range(0, len(v), KDE_CHUNK_ROWS):
+                    u = (grid[None, :] - v[at:at + KDE_CHUNK_ROWS, None]) / h
+                    sums += (w[at:at + KDE_CHUNK_ROWS, None] * (np.exp(-0.5 * u * u) / _SQRT_2PI)).sum(axis=0)
+                key = key if isinstance(key, tuple) else (key,)
+                part = pd.DataFrame({k: [kv] * points for k, kv in zip(curve_keys, key)})
+                part["point"] = np.arange(1, points + 1, dtype="int32")
+                part["_s"] = sums
+                parts.append(part)
+            yield pd.concat(parts, ignore_index=True)
+
+    return run
+
+
 def gaussian_kde(values: DataFrame, keys: Sequence[str], curve_keys: Sequence[str], value: str,
                  points: int, resolution: float) -> DataFrame:
     """Gaussian kernel density of ``value`` per ``curve_keys`` group, on a grid per ``keys`` group.
@@ -120,7 +155,9 @@ def gaussian_kde(values: DataFrame, keys: Sequence[str], curve_keys: Sequence[st
     The grid spans the ``keys`` group's range in ``points`` steps. Bandwidth
     ``0.9 * min(sd, iqr / 1.34) * n^(-1/5)``, with ``sd`` alone when the IQR is
     0; groups with fewer than two distinct values give no curve. Identical
-    values are counted once with a weight before the grid is expanded.
+    values are counted once with a weight. The sum over values is exact: each
+    Arrow batch of distinct values adds its kernels at every grid point with
+    NumPy, and the partial sums are added up per curve and point.
     """
     keys, curve_keys = list(keys), list(curve_keys)
     ranges = values.groupBy(*keys).agg(F.min(value).alias("_min"), F.max(value).alias("_max"))
@@ -133,13 +170,15 @@ def gaussian_kde(values: DataFrame, keys: Sequence[str], curve_keys: Sequence[st
     bw = (moments.where(F.col("_distinct") >= 2).join(quart, curve_keys)
                  .select(*curve_keys, "_n", (0.9 * spread * F.pow(F.col("_n"), -0.2)).alias("_h")))
     weighted = values.groupBy(*curve_keys, value).agg(F.count(F.lit(1)).alias("_w"))
-    grid = F.sequence(F.lit(1), F.lit(points))
+    # One row per curve (at most a few per group), so both parameter tables
+    # are broadcast and the values keep their spread over tasks.
+    params = F.broadcast(bw.join(ranges, keys))
+    rows = weighted.join(params, curve_keys).select(*curve_keys, value, "_w", "_h", "_min", "_max")
+    fields = {f.name: f.dataType.simpleString() for f in values.schema.fields}
+    schema = ", ".join([f"{k} {fields[k]}" for k in curve_keys] + ["point int", "_s double"])
+    sums = (rows.mapInPandas(_kernel_sums(curve_keys, value, points), schema)
+                .groupBy(*curve_keys, "point").agg(F.sum("_s").alias("_s")))
     x = F.col("_min") + (F.col("point") - 1) * (F.col("_max") - F.col("_min")) / (points - 1)
-    u = (F.col("x") - F.col(value)) / F.col("_h")
-    kernel = F.exp(-0.5 * u * u) / F.lit((2 * 3.141592653589793) ** 0.5)
-    return (weighted.join(bw, curve_keys).join(ranges, keys)
-                    .withColumn("point", F.explode(grid))
-                    .withColumn("x", x)
-                    .groupBy(*curve_keys, "point", "x")
-                    .agg((F.sum(F.col("_w") * kernel) / (F.first("_n") * F.first("_h"))).alias("density"))
-                    .select(*curve_keys, F.col("point").cast("int"), "x", "density"))
+    return (sums.join(params, curve_keys)
+                .select(*curve_keys, F.col("point").cast("int"), x.alias("x"),
+                        (F.col("_s") / (F.col("_n") * F.col("_h"))).alias("density")))
