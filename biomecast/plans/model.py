@@ -77,12 +77,12 @@ class ModernWorkflow:
         self.region = region
 
     @cached_property
-    def long_counts(self) -> DataFrame:
-        return modern.counts_to_long(self.wide_counts)
+    def positive_counts(self) -> DataFrame:
+        return modern.counts_to_long(self.wide_counts, positive_only=True)
 
     @cached_property
     def prepared(self) -> DataFrame:
-        return materialize(modern.prepare_modern(self.meta, self.long_counts, self.region))
+        return materialize(modern.prepare_modern(self.meta, self.positive_counts, self.region))
 
     @cached_property
     def diversity(self) -> DataFrame:

@@ -22,20 +22,22 @@ from biomecast.operators.ranking import bucketed_row_number
 PREPARED_COLUMNS = ["id_sample", "id_site", "id_entity", "latitude", "longitude", "pnv", "name", "value"]
 
 
-def counts_to_long(wide: DataFrame) -> DataFrame:
+def counts_to_long(wide: DataFrame, positive_only: bool = False) -> DataFrame:
     """Wide counts to ``(id_sample, name, value)`` rows of recorded cells.
 
     Repeated count rows are exact copies of one sample, so distinct long rows
     remove them. Deduplicating after the unpivot keeps the shuffled rows
-    narrow (whole-stage code generation stops at 100 columns), and a later
-    filter on ``value`` is pushed below the distinct. Zeros stay (counted
-    and absent); null cells give no row.
+    narrow (whole-stage code generation stops at 100 columns). Zeros stay
+    (counted and absent) unless ``positive_only``, which drops them inside
+    the generator so they never become rows; null cells give no row.
     """
     taxa = [c for c in wide.columns if c != "id_sample"]
     # Exploding one taxon -> count map is a single generator; it plans and
     # runs faster than an unpivot (Expand) with one projection per column.
     cells = F.map_from_arrays(F.array(*[F.lit(t) for t in taxa]),
                               F.array(*[F.col(t).cast("double") for t in taxa]))
+    if positive_only:
+        cells = F.map_filter(cells, lambda _, v: v > 0)
     return (wide.select("id_sample", F.explode(cells).alias("name", "value"))
                 .where(F.col("value").isNotNull())
                 .distinct())
@@ -196,7 +198,7 @@ def modern_flow(meta: DataFrame, wide_counts: DataFrame, region: dict = REGION,
                 fraction: float = TRAIN_FRACTION, seed: int = SPLIT_SEED,
                 support_minimum: int = SUPPORT_MINIMUM, n2_minimum: float = N2_MINIMUM) -> ModernData:
     """Build the lazy plans from raw modern tables to training and test percentages."""
-    prepared = prepare_modern(meta, counts_to_long(wide_counts), region)
+    prepared = prepare_modern(meta, counts_to_long(wide_counts, positive_only=True), region)
     diversity = hill_n2(prepared, n2_minimum)
     split = stratified_split(diversity, fraction, seed)
     supported = supported_taxa(prepared, split, support_minimum)
