@@ -17,9 +17,14 @@ SHAPES = [
 ]
 
 
-def _rings(spark):
-    return spark.createDataFrame([(p, r, i, float(x), float(y)) for p, r, pts in SHAPES for i, (x, y) in enumerate(pts)],
-                                 RINGS)
+def _rings(spark, stride=1):
+    return spark.createDataFrame([(p, r, 5 + i * stride, float(x), float(y))
+                                  for p, r, pts in SHAPES for i, (x, y) in enumerate(pts)], RINGS)
+
+
+# Blocks of two sequence numbers and gaps between them make every ring span
+# several blocks, so the carries between blocks (and around the ring) are used.
+BLOCKS = pytest.mark.parametrize("bits,stride", [(10, 1), (1, 1), (1, 3)])
 
 
 def _inside(x, y):
@@ -43,13 +48,15 @@ def test_cell_points(spark):
     assert got == [(10, 20, 0.5, 4.75, 1), (10, 21, 0.5, 4.25, 3), (10, 22, 0.5, 3.75, 5), (11, 21, 1.5, 4.25, 4)]
 
 
-def test_land_mask_matches_brute_force(spark):
+@BLOCKS
+def test_land_mask_matches_brute_force(spark, monkeypatch, bits, stride):
+    monkeypatch.setattr(spatial, "SEQ_BLOCK_BITS", bits)
     width, height, d = 32, 24, 0.5
     rnd = random.Random(3)
     cells = [rnd.choice([None, 1, 2]) for _ in range(width * height)]
     tiles = spark.createDataFrame([(0, 0, 0, -1.0, 11.0, d, d, width, cells)], TILES)
     points = spatial.cell_points(tiles)
-    got = sorted((r["gx"], r["gy"]) for r in spatial.land_mask(points, _rings(spark)).collect())
+    got = sorted((r["gx"], r["gy"]) for r in spatial.land_mask(points, _rings(spark, stride)).collect())
     want = sorted((r["gx"], r["gy"]) for r in points.collect() if _inside(r["x"], r["y"]))
     assert got == want and 0 < len(want) < len(cells)
 
@@ -80,10 +87,12 @@ def _clip(pts, ext):
     return pts
 
 
-def test_clip_matches_reference_algorithm(spark):
+@BLOCKS
+def test_clip_matches_reference_algorithm(spark, monkeypatch, bits, stride):
+    monkeypatch.setattr(spatial, "SEQ_BLOCK_BITS", bits)
     ext = {"x_min": 1.0, "x_max": 9.0, "y_min": 0.5, "y_max": 7.0}
     got = {}
-    for r in spatial.clip_rings(_rings(spark), ext).orderBy("polygon_id", "ring_id", "seq").collect():
+    for r in spatial.clip_rings(_rings(spark, stride), ext).orderBy("polygon_id", "ring_id", "seq").collect():
         got.setdefault((r["polygon_id"], r["ring_id"]), []).append((r["x"], r["y"]))
     want = {}
     for p, ring, pts in SHAPES:
