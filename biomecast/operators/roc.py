@@ -33,8 +33,16 @@ def roc_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     A score ``>=`` the cutpoint counts as positive. Columns: keys, cutpoint,
     tp, fp, P, N, pos, neg, sensitivity, specificity, youden.
     """
+    return roc_curve_from_counts(score_counts(scored, keys), keys)
+
+
+def roc_curve_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`roc_curve` from the output of :func:`score_counts`.
+
+    The counts are read three times (totals, bucket offsets, running sums);
+    materialise them first when they are expensive to recompute.
+    """
     keys = list(keys)
-    counts = score_counts(scored, keys)
     totals = counts.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     bucket = -F.floor(F.col("score") * SCORE_BUCKETS)
     running = bucketed_running_sum(counts, keys, [F.col("score").desc()], bucket, ["pos", "neg"])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from biomecast.constants import (
     BIOMES, EPSILON, N2_MINIMUM, REGION, SCALE, SPLIT_SEED, SUPPORT_MINIMUM, TRAIN_FRACTION,
 )
+from biomecast.operators import roc
 from biomecast.plans import calibration, evaluation, modern
 from biomecast.plans.scoring import score_matrix
 from biomecast.session import materialize
@@ -86,7 +87,9 @@ class ModernWorkflow:
 
     @cached_property
     def diversity(self) -> DataFrame:
-        return modern.hill_n2(self.prepared, self.params.n2_minimum)
+        # One row per sample, read by the split's ranks, bucket sizes and
+        # quotas: materialised so the sum over all prepared rows runs once.
+        return materialize(modern.hill_n2(self.prepared, self.params.n2_minimum))
 
     @cached_property
     def split(self) -> DataFrame:
@@ -119,9 +122,14 @@ class ModernWorkflow:
     def pairs(self) -> DataFrame:
         return calibration.pair_scores(self.test_matrix, self.params.biomes)
 
+    @cached_property
+    def score_counts(self) -> DataFrame:
+        """Positives and negatives per pair and distinct score, read three times by the curve."""
+        return materialize(roc.score_counts(self.pairs, calibration.PAIR))
+
     @cached_property
     def curve(self) -> DataFrame:
-        return materialize(calibration.roc_curves(self.pairs))
+        return materialize(roc.roc_curve_from_counts(self.score_counts, calibration.PAIR))
 
     @cached_property
     def cutpoints(self) -> DataFrame:
