@@ -17,6 +17,7 @@ from biomecast.constants import (
 from biomecast.functions.columns import contains_any, decimal_number, null_codes
 from biomecast.functions.names import clean_name
 from biomecast.operators.ranking import bucketed_fill, bucketed_row_number
+from biomecast.session import materialize
 
 CLEAN_COLUMNS = ["id_date", "id_entity", "entity_name", "lab_num", "age", "error", "depth", "cc"]
 
@@ -151,7 +152,9 @@ def interpolated_ages(numbered: DataFrame, clean: DataFrame, hiatuses: DataFrame
     depth_bucket = F.floor(F.col("depth") / DEPTH_BUCKET_CM)
     filled = bucketed_fill(events, ["id_entity"], [F.col("depth"), F.col("kind"), sid],
                            depth_bucket, marker, "_up")
-    filled = bucketed_fill(filled, ["id_entity"], [-F.col("depth"), -F.col("kind"), -sid],
+    # The second fill reads its input three times (rows, bucket ends, bucket
+    # list); materialising the first fill keeps it from being recomputed.
+    filled = bucketed_fill(materialize(filled), ["id_entity"], [-F.col("depth"), -F.col("kind"), -sid],
                            -depth_bucket, marker, "_down")
     d, a, b = F.col("depth"), F.col("_up"), F.col("_down")
     usable_up = a.isNotNull() & ~a["brk"]

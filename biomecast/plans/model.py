@@ -102,7 +102,8 @@ class ModernWorkflow:
 
     @cached_property
     def train_pct(self) -> DataFrame:
-        return modern.training_percentages(self.prepared, self.split, self.supported)
+        # Read by the profiles (twice), the box plots' ranks and the exports.
+        return materialize(modern.training_percentages(self.prepared, self.split, self.supported))
 
     @cached_property
     def test_pct(self) -> DataFrame:
