@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from biomecast.constants import CLIP_EXTENT, COARSEN_FACTORS, DISPLAY_BREAKS
 from biomecast.operators.ranking import bucketed_lag, bucketed_row_number, bucketed_running_sum
+from biomecast.session import materialize
 
 CELL_COLUMNS = ["gx", "gy", "x", "y", "code"]
 
@@ -106,10 +107,12 @@ def land_mask(cells: DataFrame, rings: DataFrame) -> DataFrame:
                       .where((F.col("_next").isNotNull()) & (((F.col("_m") - F.col("_k")) % 2) == 1)))
     bounds = F.array(F.struct(F.col("xc").alias("x"), F.lit(1).alias("delta")),
                      F.struct(F.col("_next").alias("x"), F.lit(-1).alias("delta")))
-    events = (spans.select("y", F.inline(bounds))
-                   .select("y", "x", "delta", F.lit(0).alias("_kind"),
-                           *[F.lit(None).cast(t).alias(c) for c, t in
-                             (("gx", "long"), ("gy", "long"), ("code", "int"), ("resolution", "double"))]))
+    # The interval ends are few next to the cells and are read by every
+    # branch of the sweep, so they are materialised once.
+    events = (materialize(spans.select("y", F.inline(bounds)))
+              .select("y", "x", "delta", F.lit(0).alias("_kind"),
+                      *[F.lit(None).cast(t).alias(c) for c, t in
+                        (("gx", "long"), ("gy", "long"), ("code", "int"), ("resolution", "double"))]))
     points = cells.select("y", "x", F.lit(0).alias("delta"), F.lit(1).alias("_kind"),
                           "gx", "gy", "code", "resolution")
     # Sweep each grid row west to east; interval ends sort before cells at the
@@ -207,8 +210,11 @@ def clip_rings(rings: DataFrame, extent: dict[str, float] = CLIP_EXTENT) -> Data
                     .when(cin, F.array(itself))
                     .when(~cin & pin, F.array(crossing))
                     .otherwise(F.array().cast("array<struct<k:int,x:double,y:double>>")))
-        cur = (d.select(*keys, "seq", F.inline(emitted))
-                .select(*keys, (F.col("seq") * 2 + F.col("k")).alias("seq"), "x", "y"))
+        # Each pass reads its input in several branches (rows, block ends,
+        # carries); materialising every pass keeps four nested passes from
+        # multiplying the work. Vertex tables are small next to rasters.
+        cur = materialize(d.select(*keys, "seq", F.inline(emitted))
+                           .select(*keys, (F.col("seq") * 2 + F.col("k")).alias("seq"), "x", "y"))
     bits = SEQ_BLOCK_BITS + len(planes)
     kept = cur.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 3).select(*keys)
     numbered = bucketed_row_number(cur.join(kept, keys, "left_semi"), keys, [F.col("seq")],
