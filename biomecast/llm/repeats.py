@@ -7,12 +7,12 @@ search narrows down in steps:
 1. Each window is represented by an anchor, a name that depends on nothing but
    the window's own content. Neighbouring windows mostly share their anchor and
    are handled as one stretch. Only stretches are looked up.
-2. Where all stretches of an anchor are equal, all their windows repeat.
-3. Where they differ, as at the ends of a copied passage, their single windows
-   are looked up.
+2. All windows of equal stretches repeat.
+3. Where an anchor has different stretches, as at the ends of a copied passage,
+   the single windows of one stretch of each kind are looked up.
 
-Names are 64-bit hashes of content. Every lookup combines equal names before
-its shuffle, so a passage shared by very many texts is no bottleneck.
+Names are 64-bit hashes of content. Equal stretches are combined before each
+shuffle, so a passage shared by very many texts is no bottleneck.
 """
 
 from __future__ import annotations
@@ -64,6 +64,32 @@ def valid_windows(units: Units, width: int) -> tuple[np.ndarray, np.ndarray]:
     return at[inside], text[inside]
 
 
+def settle(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, n: np.ndarray,
+           earlier_only: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Compare stretches (each standing for ``n``) by anchor and content.
+
+    Returns, for each: whether all its windows repeat for certain; whether it
+    stands for its content from now on; whether its anchor has several
+    contents; and how many stretches have its content.
+    """
+    order = np.lexsort((doc, content, anchor))
+    a, c, d = anchor[order], content[order], doc[order]
+    new_anchor = np.append(True, a[1:] != a[:-1])
+    new = new_anchor | np.append(True, c[1:] != c[:-1])
+    start, group = np.flatnonzero(new), np.cumsum(new) - 1
+    total = np.add.reduceat(n[order], start)[group]
+    contents = np.bincount((np.cumsum(new_anchor) - 1)[start])[np.cumsum(new_anchor) - 1]
+    stays = d == d[start][group] if earlier_only else new
+    out = (~stays if earlier_only else total > 1, stays, contents > 1, total)
+    back = np.empty(len(order), dtype=np.int64)
+    back[order] = np.arange(len(order))
+    return tuple(x[back] for x in out)
+
+
+FIELDS = {"anchor": pa.int64(), "content": pa.int32(), "key": pa.int64(), "doc_id": pa.int64(),
+          "first": pa.int32(), "more": pa.int32(), "n": pa.int32()}
+
+
 def repeated_windows(docs: DataFrame, width: int, read: Callable[[pa.Array], Units],
                      anchors: Callable[[Units], tuple[np.ndarray, np.ndarray]], earlier_only: bool) -> DataFrame:
     """``key`` and ``spans``: for each text, the starts of its repeated windows as (first, last) pairs.
@@ -71,10 +97,18 @@ def repeated_windows(docs: DataFrame, width: int, read: Callable[[pa.Array], Uni
     ``docs`` has ``key``, ``doc_id`` and ``text``. ``read`` turns texts into
     units. ``anchors`` gives, for every window start, the name of the window's
     anchor and whether the next window lacks that anchor; an anchor must touch
-    fewer than ``width`` windows. With ``earlier_only`` a window counts as repeated if
-    it is also found under a smaller ``doc_id``, otherwise if it is found
-    anywhere else. Texts without repeated windows have no row.
+    at most ``width`` windows. With ``earlier_only`` a window counts as repeated if
+    it is also found under a smaller ``doc_id`` (null ids take no part),
+    otherwise if it is found anywhere else. Texts without repeated windows have
+    no row.
+
+    Stretches travel as arrays, one row for each slice of input and bucket of
+    anchors. There are as many buckets as shuffle partitions, and a bucket is
+    compared in memory.
     """
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.where("doc_id is not null") if earlier_only else docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
+
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SLICE_BYTES):
             units = read(batch.column("text"))
@@ -87,15 +121,39 @@ def repeated_windows(docs: DataFrame, width: int, read: Callable[[pa.Array], Uni
             new = np.ones(len(at), dtype=bool)
             new[1:] = (anchor[1:] != anchor[:-1]) | leaves[:-1] | (text[1:] != text[:-1])
             first = np.flatnonzero(new)
-            last = np.append(first[1:], len(at)) - 1
-            content = mix(mix(name[first], name[last]), last - first)
-            begin = at[first] - units.starts[text[first]]
-            rows = pa.array(text[first])
-            yield pa.RecordBatch.from_arrays([
-                pa.array(anchor[first].view(np.int64)), pa.array(content.view(np.int64)),
-                batch.column("key").take(rows), batch.column("doc_id").take(rows),
-                pa.array(begin), pa.array(begin + last - first)],
-                names=["anchor", "content", "key", "doc_id", "first", "last"])
+            more = np.append(first[1:], len(at)) - 1 - first
+            content = mix(mix(name[first], name[first + more]), more)
+            row = text[first]
+            columns = {
+                "anchor": anchor[first].view(np.int64), "content": content.astype(np.uint32).view(np.int32),
+                "key": batch.column("key").to_numpy()[row], "doc_id": batch.column("doc_id").to_numpy()[row],
+                "first": at[first] - units.starts[row], "more": more, "n": np.ones(len(first), dtype=np.int64)}
+            # Copies within the slice are settled here, so a very common anchor has few stretches in its bucket.
+            sure, stays, _, total = settle(columns["anchor"], columns["content"], columns["doc_id"], columns["n"], earlier_only)
+            columns["n"] = np.where(stays, 1 if earlier_only else total, 0)
+            bucket = np.where(stays, columns["anchor"], columns["key"]) % buckets
+            order = np.argsort(bucket, kind="stable")
+            offsets = pa.array(np.searchsorted(bucket[order], np.arange(buckets + 1)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(buckets), pa.int32()),
+                 *(pa.ListArray.from_arrays(offsets, pa.array(columns[f][order], t)) for f, t in FIELDS.items())],
+                names=["bucket", *FIELDS])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[batch.column(f).flatten().to_numpy() for f in FIELDS] for batch in batches]
+        if not sum(len(p[0]) for p in parts):
+            return
+        c = dict(zip(FIELDS, map(np.concatenate, zip(*parts))))
+        settled, rest = c["n"] == 0, np.flatnonzero(c["n"])
+        sure, compared = settled.copy(), np.zeros(len(settled), dtype=bool)
+        if len(rest):
+            found, stays, several, _ = settle(*(c[f][rest] for f in ("anchor", "content", "doc_id", "n")), earlier_only)
+            sure[rest], compared[rest] = found, stays & several
+        for kept, is_open in ((sure, False), (compared, True)):
+            first = c["first"][kept].astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c["key"][kept]), pa.array(first), pa.array(first + c["more"][kept]),
+                 pa.array(np.full(len(first), is_open))], names=["key", "first", "last", "open"])
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SLICE_BYTES):
@@ -103,8 +161,7 @@ def repeated_windows(docs: DataFrame, width: int, read: Callable[[pa.Array], Uni
             name = window_names(units.names, width)
             spans = batch.column("spans")
             text = np.repeat(np.arange(len(batch)), np.diff(spans.offsets.to_numpy()))
-            pairs = spans.flatten()
-            low, high = (c.to_numpy() for c in pairs.flatten())
+            low, high = (c.to_numpy() for c in spans.flatten().flatten())
             size = high - low + 1
             text = np.repeat(text, size)
             at = np.arange(size.sum()) + np.repeat(low - (np.cumsum(size) - size), size)
@@ -113,25 +170,19 @@ def repeated_windows(docs: DataFrame, width: int, read: Callable[[pa.Array], Uni
                 pa.array(name[units.starts[text] + at].view(np.int64)), batch.column("key").take(rows),
                 batch.column("doc_id").take(rows), pa.array(at)], names=["name", "key", "doc_id", "at"])
 
-    place = "key long, doc_id long, first long, last long"
-    found = stored(docs.mapInArrow(stretches, f"anchor long, content long, {place}"), "stretches")
-    seen = found.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
-        (F.min("content") == F.max("content")).alias("equal"))
-    shared = seen.where("first_doc < last_doc" if earlier_only else "n > 1")
-    known = stored(found.join(shared, "anchor").where("not equal or first_doc < doc_id" if earlier_only else "true")
-                   .select("key", "first", "last", "equal"), "shared-stretches")
-
     def spans(rows: DataFrame) -> DataFrame:
         return rows.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
-    open_texts = docs.join(spans(known.where("not equal")), "key")
+    sent = "bucket int, " + ", ".join(f"{f} array<{'long' if t == pa.int64() else 'int'}>" for f, t in FIELDS.items())
+    known = stored(docs.mapInArrow(stretches, sent).where(F.size("key") > 0).repartition(buckets, "bucket")
+                       .mapInArrow(compare, "key long, first long, last long, open boolean"), "shared-stretches")
+    open_texts = docs.join(spans(known.where("open")), "key")
     windows = stored(open_texts.select("key", "doc_id", "text", "spans").mapInArrow(
         single, "name long, key long, doc_id long, at long"), "open-windows")
     seen = windows.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc"))
     again = (windows.join(seen.where("n > 1"), "name").where("first_doc < doc_id" if earlier_only else "true")
                     .select("key", F.col("at").alias("first"), F.col("at").alias("last")))
-    return spans(known.where("equal").select("key", "first", "last").unionByName(again))
+    return spans(known.where("not open").select("key", "first", "last").unionByName(again))
 
 
 def with_key(docs: DataFrame) -> DataFrame:
