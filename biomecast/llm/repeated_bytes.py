@@ -16,7 +16,8 @@ BYTE_NAMES = np.random.default_rng(9).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 def read_bytes(texts: pa.Array) -> Units:
     """The UTF-8 bytes of each text."""
-    _, offsets, data = texts.cast(pa.large_string()).buffers()
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
     starts = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     held = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8)
     return Units(BYTE_NAMES[held[starts[0]:starts[-1]]], starts - starts[0])
