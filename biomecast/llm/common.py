@@ -26,7 +26,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     reads prune columns and push filters down as for any Parquet table.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

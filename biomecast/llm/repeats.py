@@ -109,6 +109,23 @@ def repeated_windows(docs: DataFrame, width: int, read: Callable[[pa.Array], Uni
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.where("doc_id is not null") if earlier_only else docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
 
+    def packed(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+        """Stretches of a slice as one row of arrays per bucket.
+
+        Copies within the slice are settled here (n = 0), so that even a very
+        common anchor has few stretches in its bucket.
+        """
+        one = np.ones(len(columns["key"]), dtype=np.int64)
+        _, stays, _, total = settle(columns["anchor"], columns["content"], columns["doc_id"], one, earlier_only)
+        columns["n"] = np.where(stays, one if earlier_only else total, 0)
+        bucket = np.where(stays, columns["anchor"], columns["key"]) % buckets
+        order = np.argsort(bucket, kind="stable")
+        offsets = pa.array(np.searchsorted(bucket[order], np.arange(buckets + 1)), pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(buckets), pa.int32()),
+             *(pa.ListArray.from_arrays(offsets, pa.array(columns[f][order], t)) for f, t in FIELDS.items())],
+            names=["bucket", *FIELDS])
+
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", SLICE_BYTES):
             units = read(batch.column("text"))
@@ -127,17 +144,8 @@ def repeated_windows(docs: DataFrame, width: int, read: Callable[[pa.Array], Uni
             columns = {
                 "anchor": anchor[first].view(np.int64), "content": content.astype(np.uint32).view(np.int32),
                 "key": batch.column("key").to_numpy()[row], "doc_id": batch.column("doc_id").to_numpy()[row],
-                "first": at[first] - units.starts[row], "more": more, "n": np.ones(len(first), dtype=np.int64)}
-            # Copies within the slice are settled here, so a very common anchor has few stretches in its bucket.
-            sure, stays, _, total = settle(columns["anchor"], columns["content"], columns["doc_id"], columns["n"], earlier_only)
-            columns["n"] = np.where(stays, 1 if earlier_only else total, 0)
-            bucket = np.where(stays, columns["anchor"], columns["key"]) % buckets
-            order = np.argsort(bucket, kind="stable")
-            offsets = pa.array(np.searchsorted(bucket[order], np.arange(buckets + 1)), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(buckets), pa.int32()),
-                 *(pa.ListArray.from_arrays(offsets, pa.array(columns[f][order], t)) for f, t in FIELDS.items())],
-                names=["bucket", *FIELDS])
+                "first": at[first] - units.starts[row], "more": more}
+            yield packed(columns)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [[batch.column(f).flatten().to_numpy() for f in FIELDS] for batch in batches]
@@ -165,24 +173,25 @@ def repeated_windows(docs: DataFrame, width: int, read: Callable[[pa.Array], Uni
             size = high - low + 1
             text = np.repeat(text, size)
             at = np.arange(size.sum()) + np.repeat(low - (np.cumsum(size) - size), size)
-            rows = pa.array(text)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(name[units.starts[text] + at].view(np.int64)), batch.column("key").take(rows),
-                batch.column("doc_id").take(rows), pa.array(at)], names=["name", "key", "doc_id", "at"])
+            none = np.zeros(len(at), dtype=np.int64)
+            if len(at):
+                yield packed({"anchor": name[units.starts[text] + at].view(np.int64), "content": none,
+                              "key": batch.column("key").to_numpy()[text],
+                              "doc_id": batch.column("doc_id").to_numpy()[text], "first": at, "more": none})
 
     def spans(rows: DataFrame) -> DataFrame:
         return rows.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
     sent = "bucket int, " + ", ".join(f"{f} array<{'long' if t == pa.int64() else 'int'}>" for f, t in FIELDS.items())
-    known = stored(docs.mapInArrow(stretches, sent).where(F.size("key") > 0).repartition(buckets, "bucket")
-                       .mapInArrow(compare, "key long, first long, last long, open boolean"), "shared-stretches")
-    open_texts = docs.join(spans(known.where("open")), "key")
-    windows = stored(open_texts.select("key", "doc_id", "text", "spans").mapInArrow(
-        single, "name long, key long, doc_id long, at long"), "open-windows")
-    seen = windows.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc"))
-    again = (windows.join(seen.where("n > 1"), "name").where("first_doc < doc_id" if earlier_only else "true")
-                    .select("key", F.col("at").alias("first"), F.col("at").alias("last")))
-    return spans(known.where("not open").select("key", "first", "last").unionByName(again))
+
+    def looked_up(rows: DataFrame, label: str) -> DataFrame:
+        return stored(rows.where(F.size("key") > 0).repartition(buckets, "bucket").mapInArrow(
+            compare, "key long, first long, last long, open boolean"), label)
+
+    known = looked_up(docs.mapInArrow(stretches, sent), "shared-stretches")
+    open_texts = docs.join(spans(known.where("open")), "key").select("key", "doc_id", "text", "spans")
+    again = looked_up(open_texts.mapInArrow(single, sent), "shared-windows")
+    return spans(known.where("not open").unionByName(again))
 
 
 def with_key(docs: DataFrame) -> DataFrame:
