@@ -58,7 +58,7 @@ def matching_rule(rules: Sequence[Rule]) -> Column:
 def entropy(text: Column) -> Column:
     """Shannon entropy of the characters, in bits."""
     n = F.length(text)
-    shares = F.transform(F.array_distinct(F.split(text, "")), lambda c: (n - F.length(F.replace(text, c))) / n)
+    shares = F.transform(F.array_distinct(F.split(text, "")), lambda c: (n - F.length(F.replace(text, c))) / F.greatest(n, F.lit(1)))
     return F.aggregate(shares, F.lit(0.0), lambda s, p: s - F.when(p > 0, p * F.log2(p)).otherwise(0.0))
 
 
@@ -69,7 +69,7 @@ def with_features(urls: DataFrame) -> DataFrame:
         "length": n, "host_length": F.length("host"),
         "depth": F.length("path") - F.length(F.replace(F.col("path"), F.lit("/"))),
         "host_labels": F.size(F.split("host", r"\.")),
-        "digit_ratio": F.regexp_count("url", F.lit("[0-9]")) / n,
+        "digit_ratio": F.regexp_count("url", F.lit("[0-9]")) / F.greatest(n, F.lit(1)),
         "hyphens": F.regexp_count("url", F.lit("[-_]")),
         "entropy": entropy(F.col("url")),
         "parameters": F.regexp_count("url", F.lit("[?&][^=&#]+=")),
