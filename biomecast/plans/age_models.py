@@ -56,6 +56,9 @@ def _runner(model: AgeModel):
         try:
             result = model(dates.drop(columns=["id_entity"]), depths.drop(columns=["id_entity"]))
             merged = depths[["id", "depth"]].merge(result[["id", "age"]], on="id", how="left")
+            if merged.empty:  # an entity without samples still has a status
+                return pd.DataFrame({"id_entity": [entity], "id": [None], "depth": [None], "age": [None],
+                                     "status": ["ok"], "message": [None]})
             return pd.DataFrame({"id_entity": entity, "id": merged["id"].astype("int32"),
                                  "depth": merged["depth"].astype(float),
                                  "age": merged["age"].astype(float), "status": "ok", "message": None})

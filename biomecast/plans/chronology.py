@@ -254,9 +254,14 @@ def scenario_grid(summary: DataFrame, acc: tuple[float, float, float], thick: tu
                            F.col("thick").cast("double")))
 
 
+def utc_timestamp(text: str) -> Column:
+    """A timestamp given as UTC text without an offset, whatever the session's time zone."""
+    return F.lit(f"{text}+00:00").cast("timestamp")
+
+
 def entities_changed_since(dates: DataFrame, entities: DataFrame, cutoff: str) -> DataFrame:
     """Entities with clean dates or hiatuses entered strictly after ``cutoff``."""
-    ts = F.lit(cutoff).cast("timestamp")
+    ts = utc_timestamp(cutoff)
     new_dates = (clean_dates(dates, entities, with_entered_at=True).where(F.col("entered_at") > ts)
                  .select("id_entity", "entered_at", F.lit(1).alias("_d"), F.lit(0).alias("_h")))
     new_breaks = (hiatus_depths(dates, entities, with_entered_at=True).where(F.col("entered_at") > ts)
@@ -281,12 +286,12 @@ def merge_by_key(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 
 def dates_since(dates: DataFrame, entities: DataFrame, cutoff: str) -> DataFrame:
     """Clean dates whose row entered strictly after ``cutoff`` (a UTC timestamp)."""
-    ts = F.lit(cutoff).cast("timestamp")
+    ts = utc_timestamp(cutoff)
     return clean_dates(dates.where(F.col("entered_at") > ts), entities, with_entered_at=True)
 
 
 def dates_until(dates: DataFrame, entities: DataFrame, cutoff: str) -> DataFrame:
     """Clean dates whose row entered at or before ``cutoff``."""
-    ts = F.lit(cutoff).cast("timestamp")
+    ts = utc_timestamp(cutoff)
     return clean_dates(dates.where(F.col("entered_at") <= ts), entities)
 

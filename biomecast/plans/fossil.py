@@ -229,11 +229,15 @@ def biome_share_by_bin(bins: DataFrame) -> DataFrame:
 
 
 def dominant_biomes(predictions: DataFrame) -> DataFrame:
-    """Dominant biome per (slice, entity): most rows, then score sum, then first sample."""
+    """Dominant biome per (slice, entity): most rows, then score sum, then first sample.
+
+    Scores have nine decimals and are summed as decimals, so equal sums tie
+    whatever order their rows come in.
+    """
     rows = time_slices(predictions.select("id_sample", "predicted_biome", "id_entity", "age",
                                           "simi_score"))
     agg = (rows.groupBy("centre", "id_entity", "predicted_biome")
-                    .agg(F.count(F.lit(1)).alias("n_samples"), F.sum("simi_score").alias("score_sum"),
+                    .agg(F.count(F.lit(1)).alias("n_samples"), F.sum(F.col("simi_score").cast("decimal(20,9)")).alias("score_sum"),
                          F.min("id_sample").alias("_first")))
     # Largest struct wins: most rows, then largest score sum, then smallest first id.
     pick = F.max(F.struct("n_samples", "score_sum", (-F.col("_first")).alias("_neg_first"),
@@ -244,7 +248,7 @@ def dominant_biomes(predictions: DataFrame) -> DataFrame:
                .select("centre", "id_entity", "latitude", "longitude",
                        F.col("_w.predicted_biome").alias("predicted_biome"),
                        F.col("_w.n_samples").alias("n_samples"),
-                       F.col("_w.score_sum").alias("score_sum")))
+                       F.col("_w.score_sum").cast("double").alias("score_sum")))
 
 
 def biome_transitions(maps: DataFrame) -> DataFrame:

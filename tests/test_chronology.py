@@ -188,3 +188,30 @@ def test_model_ages_fill_missing_table_ages(spark):
     assert got == {1: (120.0, 100.0, 120.0, "table"), 2: (None, 200.0, 200.0, "model"),
                    3: (None, 250.0, 250.0, "model"), 4: (5000.0, None, 5000.0, "table"),
                    5: (None, None, None, None)}
+
+
+def test_entity_without_samples_has_a_status(spark):
+    clean = spark.createDataFrame([(1, 1, "A", "x", 100.0, 1.0, 10.0, 1), (2, 1, "A", "y", 500.0, 1.0, 30.0, 1)],
+                                  "id_date long, id_entity long, entity_name string, lab_num string, age double, "
+                                  "error double, depth double, cc int")
+    numbered = spark.createDataFrame([], "id_entity long, id_sample long, id int, depth double")
+    breaks = spark.createDataFrame([], "id_date long, id_entity long, depth double")
+    ids = spark.createDataFrame([(1,)], "id_entity long")
+    rows = age_models.run_per_entity(clean, breaks, numbered, ids).collect()
+    assert [(r["id_entity"], r["id"], r["status"]) for r in rows] == [(1, None, "ok")]
+
+
+def test_cutoff_is_utc_in_any_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        seconds = spark.range(1).select(chronology.utc_timestamp("2015-01-01 00:00:00").cast("long")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seconds == 1420070400
+
+
+def test_accented_slashed_letters_fold(spark):
+    from biomecast.functions.names import clean_name
+    df = spark.createDataFrame([("Ǿre ǿ Øst",)], "n string")
+    assert df.select(clean_name(F.col("n"))).first()[0] == "OreoOst"
