@@ -31,24 +31,34 @@ PARQUET_OPTIONS = {
     "parquet.page.row.count.limit": "1000",
     "compression": "zstd",
 }
+MAX_KNOWN = 400_000  # words remembered by a task
 SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, tokens array<int>"
 
 
-def encode_texts(tokenizer, texts: pa.Array, end_id: int, word_level: bool) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(tokenizer, texts: pa.Array, end_id: int, word_level: bool,
+                 known: dict[str, list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All ids of ``texts`` one after the other, each text closed by ``end_id``, and the list offsets.
 
-    With ``word_level`` every distinct word is encoded once per call. That is
-    right for tokenizers that drop white space and never look across it.
+    With ``word_level`` every distinct word is encoded once and remembered in
+    ``known``. That is right for tokenizers that ignore case, drop white space
+    and never join letters with a full stop or comma, which are split off here.
     """
     texts = pc.fill_null(texts, "")
     if word_level:
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])", r"\1 \2"))
         coded = words.flatten().dictionary_encode()
         distinct, index = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
     else:
         distinct, index, bounds = texts.to_pylist(), np.arange(len(texts)), np.arange(len(texts) + 1)
-    encoded = [e.ids for e in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
+    new = [w for w in distinct if w not in known]
+    if len(known) + len(new) > MAX_KNOWN:
+        known.clear()
+        new = distinct
+    known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+    encoded = [known[w] for w in distinct]
+    if not word_level:
+        known.clear()
     offsets = np.concatenate([[0], np.cumsum([len(x) for x in encoded], dtype=np.int64)]).astype(np.int64)
     flat = np.fromiter((t for x in encoded for t in x), dtype=np.int32, count=int(offsets[-1]))
     ids = gather_ragged(flat, offsets, index)
@@ -69,9 +79,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.encode_special_tokens = True
-        shard, start = TaskContext.get().partitionId(), 0
-        for batch in text_slices(batches, "text"):
-            ids, offsets = encode_texts(tokenizer, batch.column("text"), end_id, word_level)
+        shard, start, known = TaskContext.get().partitionId(), 0, {}
+        for batch in text_slices(batches, "text", 4 << 20):
+            ids, offsets = encode_texts(tokenizer, batch.column("text"), end_id, word_level, known)
             n = len(batch)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(np.full(n, shard, np.int32)), pa.array(start + offsets[:-1]),
