@@ -9,8 +9,13 @@ fetch a few documents' tokens, or all documents' metadata, without the rest.
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from collections.abc import Iterator
+from itertools import chain
+from types import ModuleType
+from typing import NamedTuple
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -31,58 +36,117 @@ PARQUET_OPTIONS = {
     "parquet.page.row.count.limit": "1000",
     "compression": "zstd",
 }
-MAX_KNOWN = 400_000  # words remembered by a task
+# How word_bpe_49k.json splits a lower-case text in NFC; what lies between the matches is white space.
+WORD_PIECES = r"('s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}\p{Z}\x{09}-\x{0D}\x{85}]+)"
+MAX_KNOWN = 1_000_000  # pieces remembered by a Python worker, about 200 MB
 SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, tokens array<int>"
 
 
-def encode_texts(tokenizer, texts: pa.Array, end_id: int, word_level: bool,
-                 known: dict[str, list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of ``texts`` one after the other, each text closed by ``end_id``, and the list offsets.
+class Ragged(NamedTuple):
+    """Lists of ids laid end to end, and where each starts (with the total at the end)."""
 
-    With ``word_level`` every distinct word is encoded once and remembered in
-    ``known``. That is right for tokenizers that ignore case, drop white space
-    and never join letters with a full stop or comma, which are split off here.
+    ids: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, lists: list[list[int]]) -> Ragged:
+        offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists], dtype=np.int64)]).astype(np.int64)
+        return cls(np.fromiter(chain.from_iterable(lists), dtype=np.int32, count=int(offsets[-1])), offsets)
+
+    def joined(self, index: np.ndarray, bounds: np.ndarray) -> Ragged:
+        """New lists, each made of the lists ``index[bounds[i]:bounds[i + 1]]``."""
+        ends = np.concatenate([[0], np.cumsum(np.diff(self.offsets)[index])])
+        return Ragged(gather_ragged(self.ids, self.offsets, index), ends[bounds])
+
+
+class Encoder:
+    """Encodes texts with a tokenizer.
+
+    With ``pieces``, the pattern by which the tokenizer splits a text, every
+    distinct piece is encoded once and remembered. That is right for tokenizers
+    that bring texts to NFC and lower case and encode each piece on its own.
     """
-    texts = pc.fill_null(texts, "")
-    if word_level:
-        words = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])", r"\1 \2"))
-        coded = words.flatten().dictionary_encode()
-        distinct, index = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
-        bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
-    else:
-        distinct, index, bounds = texts.to_pylist(), np.arange(len(texts)), np.arange(len(texts) + 1)
-    new = [w for w in distinct if w not in known]
-    if len(known) + len(new) > MAX_KNOWN:
-        known.clear()
-        new = distinct
-    known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-    encoded = [known[w] for w in distinct]
-    if not word_level:
-        known.clear()
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in encoded], dtype=np.int64)]).astype(np.int64)
-    flat = np.fromiter((t for x in encoded for t in x), dtype=np.int32, count=int(offsets[-1]))
-    ids = gather_ragged(flat, offsets, index)
-    ends = np.concatenate([[0], np.cumsum(np.diff(offsets)[index])])[bounds]
-    return np.insert(ids, ends[1:], end_id).astype(np.int32), ends + np.arange(len(ends))
+
+    def __init__(self, tokenizer, pieces: str | None = None):
+        self.tokenizer, self.pieces = tokenizer, pieces
+        self.forget()
+
+    def forget(self) -> None:
+        self.row: dict[str, int] = {}
+        self.known = Ragged.of([])
+
+    def encode(self, texts: list[str]) -> Ragged:
+        return Ragged.of([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def rows(self, pieces: list[str]) -> np.ndarray:
+        """Where ``known`` holds each of the distinct ``pieces``."""
+        new = [p for p in pieces if p not in self.row]
+        if len(self.row) + len(new) > MAX_KNOWN:
+            self.forget()
+            new = pieces
+        ids, offsets = self.encode(new)
+        self.row.update(zip(new, range(len(self.row), len(self.row) + len(new))))
+        self.known = Ragged(np.concatenate([self.known.ids, ids]),
+                            np.concatenate([self.known.offsets, self.known.offsets[-1] + offsets[1:]]))
+        return np.fromiter(map(self.row.__getitem__, pieces), dtype=np.int64, count=len(pieces))
+
+    def __call__(self, texts: pa.Array) -> Ragged:
+        """The ids of each text; a null text has none."""
+        texts = pc.fill_null(texts, "")
+        if self.pieces is None:
+            return self.encode(texts.to_pylist())
+        words, word, text_bounds = distinct_parts(pc.ascii_lower(texts))
+        mixed = pc.invert(pc.utf8_is_alpha(words))
+        # A word of letters alone is one piece. In others, letters take up their accents before the split, and the one
+        # letter whose lower case is a letter and a mark is written so, as a mark is a piece of its own.
+        composed = pa.array([normalize("NFC", w).replace("\u0130", "i\u0307") for w in words.filter(mixed).to_pylist()],
+                            pa.string())
+        split = pc.replace_substring_regex(composed, self.pieces, r"\1 ")
+        pieces, piece, word_bounds = distinct_parts(pc.replace_with_mask(words, mixed, split))
+        rows = self.rows(pieces.to_pylist())
+        return self.known.joined(rows[piece], word_bounds).joined(word, text_bounds)
+
+
+def worker_encoder(tokenizer_file: str, pieces: str | None) -> Encoder:
+    """The encoder of this Python worker, which its later tasks use again with all it remembers.
+
+    Spark reuses its workers, but they receive this package anew with every
+    task. So the encoder is kept in a module of its own.
+    """
+    kept = sys.modules.setdefault("biomecast_worker_encoders", ModuleType("biomecast_worker_encoders")).__dict__
+    key = f"{tokenizer_file} {pieces}"
+    if key not in kept:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer.encode_special_tokens = True
+        kept[key] = Encoder(tokenizer, pieces)
+    return kept[key]
+
+
+def distinct_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct parts between white space, the number of each part in order, and where each text's parts start."""
+    parts = pc.ascii_split_whitespace(texts)
+    coded = parts.flatten().dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), parts.offsets.to_numpy() - parts.offsets[0].as_py()
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
-                      word_level: bool = False) -> None:
+                      pieces: str | None = None) -> None:
     """Encode ``docs`` (``doc_id``, ``text``; other columns are ignored) into token files under ``path``.
 
     A null text counts as empty and gives only the end id. Repeated ids are
     all kept, ordered by their text. An empty table gives empty files.
+    ``pieces`` speeds up tokenizers that split texts by it (see ``Encoder``).
     ``path/tokens`` holds the ids; ``path/shards`` the first token position of each file.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        shard, start, known = TaskContext.get().partitionId(), 0, {}
-        for batch in text_slices(batches, "text", 4 << 20):
-            ids, offsets = encode_texts(tokenizer, batch.column("text"), end_id, word_level, known)
+        encoder = worker_encoder(tokenizer_file, pieces)
+        shard, start = TaskContext.get().partitionId(), 0
+        for batch in text_slices(batches, "text"):
+            ids, offsets = encoder(batch.column("text"))
             n = len(batch)
+            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(n + 1)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(np.full(n, shard, np.int32)), pa.array(start + offsets[:-1]),
                 pa.array(np.diff(offsets)), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)),
@@ -130,5 +194,5 @@ def document_tokens(spark: SparkSession, folder: str, docs: DataFrame | None = N
     docs = read_table(spark, folder, "documents") if docs is None else docs
     path = scratch_path(spark, "token-files")
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    write_token_files(docs, path, tokenizer, end_id=2, word_level=True)
+    write_token_files(docs, path, tokenizer, end_id=2, pieces=WORD_PIECES)
     return with_checksum(read_token_files(spark, path))

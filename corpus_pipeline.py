@@ -17,7 +17,7 @@ from biomecast.llm.common import read_table, stored
 from biomecast.llm.decontamination import contaminated
 from biomecast.llm.mixing import mix_sources
 from biomecast.llm.simhash import near_duplicates
-from biomecast.llm.token_files import read_token_files, write_token_files
+from biomecast.llm.token_files import WORD_PIECES, read_token_files, write_token_files
 from biomecast.llm.toxicity import fitted_chain
 from biomecast.session import scratch_path
 
@@ -48,7 +48,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write token files, and return the documents' token ids as read back from them."""
     path = scratch_path(spark, "token-files")
     write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2,
-                      word_level=True)
+                      pieces=WORD_PIECES)
     return read_token_files(spark, path)
 
 

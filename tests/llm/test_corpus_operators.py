@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,7 +85,7 @@ def test_components_of_a_long_chain(spark):
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, texts, out_dir):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    token_files.write_token_files(docs, out_dir + "/t", path, end_id=2, word_level=True)
+    token_files.write_token_files(docs, out_dir + "/t", path, end_id=2, pieces=token_files.WORD_PIECES)
     plain, start = Tokenizer.from_file(path), 0
     for r in token_files.read_token_files(spark, out_dir + "/t").orderBy("start").collect():
         want = plain.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [2]
@@ -179,3 +180,16 @@ def test_toxicity_on_unseen_documents(spark):
     assert sum((r.p_rude >= 0.5) == bool(r.rude) for r in got) >= 0.98 * len(got)
     empty = toxicity.ToxicityChain.fit(table, table.limit(0), ["rude"]).score(table.limit(3)).collect()
     assert all(r.p_rude < 0.5 for r in empty)
+
+
+def test_piecewise_encoding_equals_encoding_whole_texts():
+    """Random strings of characters that the tokenizer composes, lower-cases, joins or drops."""
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer.encode_special_tokens = True
+    letters = "aeSsTtLlDdMmRrVv''''  .,!12éÉ́̇İiIß  　\n\x0b\x85-_ñΣ中👍"
+    drawn = random.Random(3)
+    texts = pa.array(["".join(drawn.choices(letters, k=40)) for _ in range(2000)] + ["", None])
+    got = token_files.Encoder(tokenizer, token_files.WORD_PIECES)(texts)
+    want = token_files.Encoder(tokenizer)(texts)
+    assert got.ids.tolist() == want.ids.tolist() and got.offsets.tolist() == want.offsets.tolist()
