@@ -392,24 +392,27 @@ def interpolated_sample_ages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fossil_age_model_ages(spark: SparkSession, base: str) -> DataFrame:
-    """Every fossil sample's age, filled from the interpolated age model where the table has none."""
-    _, clean, breaks, numbered, _ = _age_inputs(spark, base)
-    model_ages = chronology.interpolated_ages(numbered, clean, breaks)
-    return chronology.sample_ages_with_model(Tables(spark, base).fossil_samples, model_ages)
+    """Every fossil sample's age, interpolated from the core's calibrated dates where the table has none."""
+    dates, entities, samples = _dates(spark, base)
+    model_ages = chronology.interpolated_ages(
+        materialize(chronology.numbered_depths(samples, entities)),
+        chronology.calibrated_dates(dates, entities), chronology.hiatus_depths(dates, entities))
+    return chronology.sample_ages_with_model(samples, model_ages)
 
 
 def fossil_model_age_biomes(spark: SparkSession, base: str) -> DataFrame:
     """Fossil reconstruction on table ages filled from the age model, with the age's source.
 
-    Samples with a numeric table age get the same predictions as
-    :func:`reconstruct_fossil_biomes`; samples the table leaves undated are
-    classified at their interpolated age when it falls in the window.
+    Samples with a numeric table age keep their predictions from
+    :func:`reconstruct_fossil_biomes`; only samples that the table leaves
+    undated are classified here, at their interpolated age.
     """
     t = Tables(spark, base)
-    ages = materialize(fossil_age_model_ages(spark, base))
-    fw = fossil.FossilWorkflow(t.fossil_samples, t.fossil_entities, t.fossil_counts,
-                               lambda: modern_workflow(spark, base).model, ages=ages)
-    return fw.predictions.join(ages.select("id_sample", "age_source"), "id_sample")
+    filled = fossil_age_model_ages(spark, base).where(F.col("age_source") == "model")
+    newly_dated = fossil.FossilWorkflow(t.fossil_samples, t.fossil_entities, t.fossil_counts,
+                                        lambda: modern_workflow(spark, base).model, ages=materialize(filled))
+    return (fossil_workflow(spark, base).predictions.withColumn("age_source", F.lit("table"))
+            .unionByName(newly_dated.predictions.withColumn("age_source", F.lit("model"))))
 
 
 def prepare_age_model_inputs(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

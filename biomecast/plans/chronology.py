@@ -75,6 +75,20 @@ def clean_dates(dates: DataFrame, entities: DataFrame, calibrated_fallback: bool
     return _classified(dates, entities, calibrated_fallback).where(F.col("fate") == "date").select(*cols)
 
 
+def calibrated_dates(dates: DataFrame, entities: DataFrame) -> DataFrame:
+    """Dates with a calibrated age, in years before 1950: ``(id_date, id_entity, age, depth)``.
+
+    Hiatuses, rows without a type and entities missing from ``entities`` are
+    dropped. Radiocarbon ages are another time scale and are not used.
+    """
+    return (_with_entities(dates, entities)
+            .where(F.col("date_type").isNotNull() & ~contains_any(F.col("date_type"), HIATUS_PATTERN))
+            .select("id_date", "id_entity",
+                    null_codes(decimal_number(F.col("age_calib")), MISSING_AGE_CODES).alias("age"),
+                    decimal_number(F.col("depth_cm")).alias("depth"))
+            .where(F.col("age").isNotNull()))
+
+
 def hiatus_depths(dates: DataFrame, entities: DataFrame, with_entered_at: bool = False) -> DataFrame:
     """Rows marking a sedimentary break, with their depth parsed (null if not a number)."""
     cols = ["id_date", "id_entity", "depth"] + (["entered_at"] if with_entered_at else [])
@@ -169,8 +183,9 @@ def interpolated_ages(numbered: DataFrame, clean: DataFrame, hiatuses: DataFrame
 def sample_ages_with_model(samples: DataFrame, model_ages: DataFrame) -> DataFrame:
     """Each fossil sample's age from its table, or from the age model where the table has none.
 
-    ``model_ages`` holds ``(id_sample, age)`` from an age-depth model, such as
-    :func:`interpolated_ages`. A numeric table age wins; a sample whose table
+    ``model_ages`` holds ``(id_sample, age)`` from an age-depth model on the
+    table's time scale, years before 1950, such as :func:`interpolated_ages`
+    over :func:`calibrated_dates`. A numeric table age wins; a sample whose table
     age is missing or not a number takes the model's age. ``age_source`` says
     which one was used and is null when neither gives an age. Both inputs hold
     one row per sample, so the join is one-to-one.

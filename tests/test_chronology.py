@@ -215,3 +215,18 @@ def test_accented_slashed_letters_fold(spark):
     from biomecast.functions.names import clean_name
     df = spark.createDataFrame([("Ǿre ǿ Øst",)], "n string")
     assert df.select(clean_name(F.col("n"))).first()[0] == "OreoOst"
+
+
+def test_model_ages_come_from_calibrated_dates_alone(spark):
+    ents = spark.createDataFrame([(1, "A", 50.0)], "id_entity long, entity_name string, latitude double")
+    dates = spark.createDataFrame(
+        [(1, 1, "AMS", "0", "9000", " 10200 "), (2, 1, "AMS", "10", "9100", "10400"), (3, 1, "AMS", "5", "9050", None),
+         (4, 1, "AMS", "5", "9050", "-999999"), (5, 1, "Hiatus", "50", None, "1"), (6, 1, None, "5", None, "7"),
+         (7, 2, "AMS", "5", None, "8")],
+        "id_date long, id_entity long, date_type string, depth_cm string, age_c14 string, age_calib string")
+    samples = spark.createDataFrame([(1, 1, 5.0)], "id_sample long, id_entity long, depth_cm double")
+    clean = chronology.calibrated_dates(dates, ents)
+    assert sorted((r["id_date"], r["age"]) for r in clean.collect()) == [(1, 10200.0), (2, 10400.0)]
+    ages = chronology.interpolated_ages(chronology.numbered_depths(samples, ents), clean,
+                                        chronology.hiatus_depths(dates, ents))
+    assert [r["age"] for r in ages.collect()] == [10300.0]
