@@ -10,6 +10,8 @@ training flow for every consumer.
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
@@ -24,6 +26,8 @@ from biomecast.plans import calibration, evaluation, modern
 from biomecast.plans.scoring import score_matrix
 from biomecast.session import materialize
 
+SAVED_SCHEMA = "version string, saved_at long, params string"
+
 
 @dataclass
 class ModelParams:
@@ -45,21 +49,28 @@ class BiomeModel:
     params: ModelParams
 
     def save(self, path: str) -> None:
-        """Write profiles, thresholds and parameters together under ``path``."""
-        spark = self.profiles.sparkSession
-        self.profiles.write.mode("overwrite").parquet(f"{path}/profiles")
-        self.thresholds.write.mode("overwrite").parquet(f"{path}/thresholds")
-        spark.createDataFrame([(json.dumps(asdict(self.params), sort_keys=True),)], "params string") \
-             .coalesce(1).write.mode("overwrite").json(f"{path}/params")
+        """Add this model under ``path``, where :meth:`load` finds it once it is complete.
+
+        Every save writes its tables to folders of its own. The row with its
+        parameters comes last, so a save that stops halfway leaves the
+        earlier model in force.
+        """
+        version = uuid.uuid4().hex
+        self.profiles.write.parquet(f"{path}/profiles/{version}")
+        self.thresholds.write.parquet(f"{path}/thresholds/{version}")
+        row = (version, time.time_ns(), json.dumps(asdict(self.params), sort_keys=True))
+        self.profiles.sparkSession.createDataFrame([row], SAVED_SCHEMA).coalesce(1) \
+            .write.mode("append").json(f"{path}/saved")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> BiomeModel:
+        """The model that was saved last under ``path``."""
+        saved = spark.read.schema(SAVED_SCHEMA).json(f"{path}/saved").orderBy(F.desc("saved_at")).first()
         profiles = spark.read.schema("biome string, name string, mean_taxa double, sd_taxa double") \
-                        .parquet(f"{path}/profiles")
-        thresholds = spark.read.schema("biome string, threshold1 double").parquet(f"{path}/thresholds")
-        params_row = spark.read.schema("params string").json(f"{path}/params").first()
-        params = ModelParams(**json.loads(params_row["params"]))
-        return BiomeModel(profiles, thresholds, params)
+                        .parquet(f"{path}/profiles/{saved['version']}")
+        thresholds = spark.read.schema("biome string, threshold1 double") \
+                          .parquet(f"{path}/thresholds/{saved['version']}")
+        return BiomeModel(profiles, thresholds, ModelParams(**json.loads(saved["params"])))
 
     def as_table(self) -> DataFrame:
         """One row per profile row with its biome's threshold (null if none)."""

@@ -1,5 +1,8 @@
 """Readers, writers and header cleaning round-trip exactly."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from biomecast.functions.headers import unique_names
 from biomecast.plans.model import BiomeModel, ModelParams
 from biomecast.sources import csv_io
@@ -45,3 +48,18 @@ def test_row_fingerprint_tells_multisets_apart(spark):
     ]
     for rows in others:
         assert csv_io.row_fingerprint(spark.createDataFrame(rows, schema)) != fp
+
+
+def test_a_save_that_fails_halfway_leaves_the_earlier_model(spark, out_dir):
+    def model(mean, threshold):
+        profiles = spark.createDataFrame([("TUND", "a", mean, 1.0)],
+                                         "biome string, name string, mean_taxa double, sd_taxa double")
+        return BiomeModel(profiles, spark.range(1).select(F.lit("TUND").alias("biome"), threshold.alias("threshold1")),
+                          ModelParams())
+
+    model(1.0, F.lit(0.5)).save(f"{out_dir}/m")
+    with pytest.raises(Exception, match="stopped"):
+        model(2.0, F.raise_error(F.lit("stopped")).cast("double")).save(f"{out_dir}/m")
+    assert [tuple(r) for r in BiomeModel.load(spark, f"{out_dir}/m").as_table().collect()] == [("TUND", "a", 1.0, 1.0, 0.5)]
+    model(3.0, F.lit(0.6)).save(f"{out_dir}/m")
+    assert BiomeModel.load(spark, f"{out_dir}/m").as_table().first()["mean_taxa"] == 3.0
