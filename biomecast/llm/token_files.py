@@ -96,14 +96,15 @@ class Encoder:
         if self.pieces is None:
             return self.encode(texts.to_pylist())
         words, word, text_bounds = distinct_parts(pc.ascii_lower(texts))
+        # In a word that is not all ASCII, letters take up their accents before the split, and the one letter whose
+        # lower case is a letter and a mark is written so, as a mark is a piece of its own. Letters alone are one piece.
         mixed = pc.invert(pc.utf8_is_alpha(words))
-        # A word of letters alone is one piece. In others, letters take up their accents before the split, and the one
-        # letter whose lower case is a letter and a mark is written so, as a mark is a piece of its own.
-        composed = pa.array([normalize("NFC", w).replace("\u0130", "i\u0307") for w in words.filter(mixed).to_pylist()],
-                            pa.string())
-        split = pc.replace_substring_regex(composed, self.pieces, r"\1 ")
+        accented = pc.and_not(mixed, pc.string_is_ascii(words))
+        composed = [normalize("NFC", w).replace("\u0130", "i\u0307") for w in words.filter(accented).to_pylist()]
+        words = pc.replace_with_mask(words, accented, pa.array(composed, pa.string()))
+        split = pc.replace_substring_regex(words.filter(mixed), self.pieces, r"\1 ")
         pieces, piece, word_bounds = distinct_parts(pc.replace_with_mask(words, mixed, split))
-        rows = self.rows(pieces.to_pylist())
+        rows = self.rows(pieces.to_numpy(zero_copy_only=False).tolist())  # far faster than to_pylist
         return self.known.joined(rows[piece], word_bounds).joined(word, text_bounds)
 
 
