@@ -17,7 +17,7 @@ from biomecast.constants import (
     BIOMES, COARSEN_FACTORS, MAX_SCENARIOS, SCENARIO_ACC, SCENARIO_THICK,
 )
 from biomecast.plans import (
-    age_models, chronology, evaluation, fossil, modern, spatial, summaries,
+    age_models, calibration, chronology, evaluation, fossil, modern, spatial, summaries,
 )
 from biomecast.plans.model import BiomeModel, ModernWorkflow
 from biomecast.plans.scoring import profiles_wide, scores_long
@@ -154,6 +154,12 @@ def calibrate_analogue_thresholds(spark: SparkSession, base: str, out_dir: str |
     return wf.model.thresholds
 
 
+def threshold_paired_biomes(spark: SparkSession, base: str) -> DataFrame:
+    """Which paired biome is hardest to tell from each biome, and so sets its threshold."""
+    return calibration.deciding_pairs(modern_workflow(spark, base).cutpoints).select(
+        "biome", "paired_biome", "threshold1")
+
+
 def accepted_test_predictions(spark: SparkSession, base: str) -> DataFrame:
     return modern_workflow(spark, base).accepted
 
@@ -358,6 +364,12 @@ def clean_core_dates(spark: SparkSession, base: str, out_dir: str | None = None)
     return _write_read(chronology.clean_dates(dates, entities), out)
 
 
+def calibrated_only_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Dating rows that only have a calibrated age, as further ages for their cores."""
+    dates, entities, _ = _dates(spark, base)
+    return chronology.calibrated_only_dates(dates, entities)
+
+
 def calibration_curve_codes(spark: SparkSession, base: str) -> DataFrame:
     dates, entities, _ = _dates(spark, base)
     return chronology.calibration_codes(dates, entities)
@@ -425,8 +437,10 @@ def prepare_age_model_inputs(spark: SparkSession, base: str, out_dir: str | None
 
 
 def age_model_scenarios(spark: SparkSession, base: str) -> DataFrame:
-    *_, summary = _age_inputs(spark, base)
-    return chronology.scenario_grid(summary, SCENARIO_ACC, SCENARIO_THICK, MAX_SCENARIOS)
+    """Parameter grid of the age-depth models of every entity that can be written."""
+    dates, entities, _ = _dates(spark, base)
+    dated = chronology.dated_entities(entities, chronology.clean_dates(dates, entities))
+    return chronology.scenario_grid(dated, SCENARIO_ACC, SCENARIO_THICK, MAX_SCENARIOS)
 
 
 def run_age_models(spark: SparkSession, base: str) -> DataFrame:

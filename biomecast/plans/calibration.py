@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from biomecast.constants import BIOMES
 from biomecast.operators import roc
+from biomecast.operators.ranking import rows_at_group_min
 from biomecast.plans.scoring import score_map
 
 PAIR = ["biome", "paired_biome"]
@@ -61,6 +62,12 @@ def thresholds_from_cutpoints(cutpoints: DataFrame) -> DataFrame:
     return cutpoints.groupBy("biome").agg(F.min("cutpoint").alias("threshold1"))
 
 
+def deciding_pairs(cutpoints: DataFrame) -> DataFrame:
+    """The pairs whose cutpoint sets their biome's threshold (ties all kept)."""
+    return rows_at_group_min(cutpoints.select("biome", "paired_biome", F.col("cutpoint").alias("threshold1")),
+                             ["biome"], "threshold1")
+
+
 def analogue_thresholds(matrix: DataFrame, biomes: Sequence[str] = BIOMES,
                         ties: str = "median") -> DataFrame:
     pairs = pair_scores(matrix, biomes)

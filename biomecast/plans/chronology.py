@@ -55,7 +55,7 @@ def _classified(dates: DataFrame, entities: DataFrame, calibrated_fallback: bool
              .when(c14.isNull(), "not_a_number")
              .otherwise("missing_code"))
     return rows.select(
-        "id_date", "id_entity", "entity_name", "lab_num", "date_type", "age_c14", "entered_at",
+        "id_date", "id_entity", "entity_name", "lab_num", "date_type", "age_c14", "age_calib", "entered_at",
         age.alias("age"),
         F.when(F.col("error") > 0, F.col("error")).otherwise(F.lit(1.0)).alias("error"),
         decimal_number(F.col("depth_cm")).alias("depth"),
@@ -104,6 +104,19 @@ def rejected_dates(dates: DataFrame, entities: DataFrame) -> DataFrame:
             .select("id_date", "id_entity", "date_type", "age_c14", F.col("fate").alias("reason")))
 
 
+def calibrated_only_dates(dates: DataFrame, entities: DataFrame) -> DataFrame:
+    """Rejected rows without a usable radiocarbon age whose calibrated age is one.
+
+    ``age`` is in calibrated years before 1950, a scale of its own: these rows
+    must not be mixed with the ages of :func:`clean_dates`.
+    """
+    return (_classified(dates, entities)
+            .where(F.col("fate").isin("no_age", "not_a_number", "missing_code"))
+            .withColumn("age", null_codes(decimal_number(F.col("age_calib")), MISSING_AGE_CODES))
+            .where(F.col("age").isNotNull())
+            .select("id_date", "id_entity", "entity_name", "lab_num", "age", "error", "depth"))
+
+
 def calibration_codes(dates: DataFrame, entities: DataFrame) -> DataFrame:
     return (_with_entities(dates, entities)
             .select("id_date", "date_type", "latitude",
@@ -200,24 +213,29 @@ def sample_ages_with_model(samples: DataFrame, model_ages: DataFrame) -> DataFra
                          F.coalesce("table_age", "model_age").alias("age"), source.alias("age_source")))
 
 
-def age_model_summary(entities: DataFrame, clean: DataFrame, numbered: DataFrame,
-                      hiatuses: DataFrame) -> DataFrame:
-    """Per entity with a clean date: name, row counts and whether it can be written.
+def dated_entities(entities: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per entity with a clean date: names, number of dates and whether it can be written.
 
     ``written`` is false when another entity of this set has the same clean name.
     """
     n_dates = clean.groupBy("id_entity").agg(F.count(F.lit(1)).alias("n_dates"))
-    n_depths = numbered.groupBy("id_entity").agg(F.count(F.lit(1)).alias("n_depths"))
-    n_hiatuses = hiatuses.groupBy("id_entity").agg(F.count(F.lit(1)).alias("n_hiatuses"))
     names = entities.select("id_entity", "entity_name", clean_name(F.col("entity_name")).alias("clean_name"))
     base = names.join(n_dates, "id_entity")
-    shared = base.groupBy("clean_name").agg(F.count(F.lit(1)).alias("_k"))
-    return (base.join(shared, "clean_name")
+    shared = base.groupBy("clean_name").agg((F.count(F.lit(1)) == 1).alias("written"))
+    return base.join(shared, "clean_name")
+
+
+def age_model_summary(entities: DataFrame, clean: DataFrame, numbered: DataFrame,
+                      hiatuses: DataFrame) -> DataFrame:
+    """:func:`dated_entities` with the number of sample depths and hiatuses of each."""
+    n_depths = numbered.groupBy("id_entity").agg(F.count(F.lit(1)).alias("n_depths"))
+    n_hiatuses = hiatuses.groupBy("id_entity").agg(F.count(F.lit(1)).alias("n_hiatuses"))
+    return (dated_entities(entities, clean)
                 .join(n_depths, "id_entity", "left").join(n_hiatuses, "id_entity", "left")
                 .select("id_entity", "entity_name", "clean_name", "n_dates",
                         F.coalesce("n_depths", F.lit(0)).cast("long").alias("n_depths"),
                         F.coalesce("n_hiatuses", F.lit(0)).cast("long").alias("n_hiatuses"),
-                        (F.col("_k") == 1).alias("written")))
+                        "written"))
 
 
 def readiness(entities: DataFrame, clean: DataFrame, numbered: DataFrame,
@@ -246,7 +264,7 @@ def readiness(entities: DataFrame, clean: DataFrame, numbered: DataFrame,
                             F.coalesce("n_samples_dated", zero).alias("n_samples_dated")))
 
 
-def scenario_grid(summary: DataFrame, acc: tuple[float, float, float], thick: tuple[float, float, float],
+def scenario_grid(dated: DataFrame, acc: tuple[float, float, float], thick: tuple[float, float, float],
                   max_scenarios: int) -> DataFrame:
     """The first ``max_scenarios`` (acc, thick) pairs per writable entity.
 
@@ -263,10 +281,10 @@ def scenario_grid(summary: DataFrame, acc: tuple[float, float, float], thick: tu
     pairs = [(a, t) for a in steps(*acc) for t in steps(*thick)][:max_scenarios]
     grid = F.array(*[F.struct(F.lit(i + 1).alias("scenario"), F.lit(a).alias("acc"), F.lit(t).alias("thick"))
                      for i, (a, t) in enumerate(pairs)])
-    return (summary.where(F.col("written"))
-                   .select("id_entity", F.inline(grid))
-                   .select("id_entity", F.col("scenario").cast("int"), F.col("acc").cast("double"),
-                           F.col("thick").cast("double")))
+    return (dated.where(F.col("written"))
+                 .select("id_entity", F.inline(grid))
+                 .select("id_entity", F.col("scenario").cast("int"), F.col("acc").cast("double"),
+                         F.col("thick").cast("double")))
 
 
 def utc_timestamp(text: str) -> Column:

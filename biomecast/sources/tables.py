@@ -40,6 +40,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 # The wide modern count table has an id column followed by one double column per taxon.
 COUNTS_ID = "id_sample"
+COUNTS_COLUMNS = 171
 
 
 class SchemaMismatch(ValueError):
@@ -104,7 +105,7 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.base, name)
         if name == "modern_counts":
-            return read_modern_counts(self.spark, self.base)
+            return read_modern_counts(self.spark, self.base, COUNTS_COLUMNS)
         raise AttributeError(name)
 
     def path(self, name: str) -> str:

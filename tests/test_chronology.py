@@ -52,6 +52,21 @@ def test_every_row_has_one_fate(spark):
     assert clean[8]["age"] == -29.0 and clean[8]["depth"] == 3.0 and clean[8]["error"] == 1.0
 
 
+def test_calibrated_only_dates(spark):
+    ents = _entities(spark, [(1, "A", 50.0)])
+    # Made-up dating rows: usable calibrated ages, then rows that must not appear.
+    rows = [(1, 1, "x", "AMS", "4", "not given", " 8858 ", -1.0, None, T0),
+            (2, 1, "x", "AMS", "a", "-999999", "500", 7.0, None, T0),
+            (3, 1, "x", "AMS", "1", "3611", "4000", None, None, T0),
+            (4, 1, "x", "AMS", "1", None, "-888888", None, None, T0),
+            (5, 1, "x", "Hiatus", "1", None, "500", None, None, T0),
+            (6, 9, "x", "AMS", "1", None, "500", None, None, T0),
+            (7, 1, "x", None, "1", None, "500", None, None, T0)]
+    got = chronology.calibrated_only_dates(spark.createDataFrame(rows, DATES), ents)
+    assert sorted((r["id_date"], r["age"], r["error"], r["depth"]) for r in got.collect()) == [
+        (1, 8858.0, 1.0, 4.0), (2, 500.0, 7.0, None)]
+
+
 def test_clean_names_fold_and_flag_collisions(spark):
     ents = _entities(spark, [(1, " LAC D'ÉTÉ ", 0.0), (2, "LACDETE", 0.0), (3, "ØRESUND/ŁÓDŹ", 0.0), (4, "!!!", 0.0)])
     got = {r["id_entity"]: (r["clean_name"], r["collides"]) for r in chronology.entity_names(ents).collect()}
@@ -123,10 +138,11 @@ def test_merge_by_key_is_idempotent(spark):
 
 def test_input_files_rerun_skips_done_chunks(spark, out_dir):
     summary = spark.createDataFrame([(1, "A", "A", 1, 1, 0, True), (2, "B", "B", 1, 1, 0, True),
-                                     (3, "C", "B", 1, 0, 0, False)],
+                                     (3, "C", "B", 1, 0, 0, False), (4, "!", "", 1, 0, 0, True)],
                                     "id_entity long, entity_name string, clean_name string, n_dates long, "
                                     "n_depths long, n_hiatuses long, written boolean")
-    clean = spark.createDataFrame([(1, 1, "A", "x", 100.0, 1.0, 10.0, 1), (2, 2, "B", "y", 50.0, 1.0, 3.0, 1)],
+    clean = spark.createDataFrame([(1, 1, "A", "x", 100.0, 1.0, 10.0, 1), (2, 2, "B", "y", 50.0, 1.0, 3.0, 1),
+                                   (3, 4, "!", "z", 70.0, 1.0, 4.0, 1)],
                                   "id_date long, id_entity long, entity_name string, lab_num string, age double, "
                                   "error double, depth double, cc int")
     numbered = spark.createDataFrame([(1, 1, 1, 20.0), (2, 2, 1, 2.0)], "id_entity long, id_sample long, id int, depth double")
@@ -135,7 +151,7 @@ def test_input_files_rerun_skips_done_chunks(spark, out_dir):
     again = age_model_files.write_age_model_inputs(summary, clean, numbered, breaks, out_dir, n_chunks=4)
     assert sorted(first) == [0, 1, 2, 3] and again == []
     files = age_model_files.read_age_model_inputs(spark, out_dir)
-    assert sorted(r["clean_name"] for r in files["dates"].collect()) == ["A", "B"]
+    assert sorted(r["clean_name"] for r in files["dates"].collect()) == ["", "A", "B"]
     assert [r["clean_name"] for r in files["hiatuses"].collect()] == ["B"]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from biomecast.functions.headers import unique_names
 from biomecast.plans.model import BiomeModel, ModelParams
 from biomecast.sources import csv_io
+from biomecast.sources.tables import SchemaMismatch, Tables
 
 
 def test_unique_snake_case_headers():
@@ -63,3 +64,9 @@ def test_a_save_that_fails_halfway_leaves_the_earlier_model(spark, out_dir):
     assert [tuple(r) for r in BiomeModel.load(spark, f"{out_dir}/m").as_table().collect()] == [("TUND", "a", 1.0, 1.0, 0.5)]
     model(3.0, F.lit(0.6)).save(f"{out_dir}/m")
     assert BiomeModel.load(spark, f"{out_dir}/m").as_table().first()["mean_taxa"] == 3.0
+
+
+def test_modern_counts_need_every_declared_column(spark, out_dir):
+    spark.createDataFrame([(1, 2.0)], "id_sample long, abies double").write.parquet(f"{out_dir}/modern_counts.parquet")
+    with pytest.raises(SchemaMismatch, match="2 columns, declared 171"):
+        Tables(spark, out_dir).modern_counts
