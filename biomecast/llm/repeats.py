@@ -86,7 +86,7 @@ def settle(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, n: np.ndarr
     return tuple(x[back] for x in out)
 
 
-FIELDS = {"anchor": pa.int64(), "content": pa.int32(), "key": pa.int64(), "doc_id": pa.int64(),
+FIELDS = {"anchor": pa.int64(), "content": pa.int64(), "key": pa.int64(), "doc_id": pa.int64(),
           "first": pa.int32(), "more": pa.int32(), "n": pa.int32()}
 
 
@@ -142,7 +142,7 @@ def repeated_windows(docs: DataFrame, width: int, read: Callable[[pa.Array], Uni
             content = mix(mix(name[first], name[first + more]), more)
             row = text[first]
             columns = {
-                "anchor": anchor[first].view(np.int64), "content": content.astype(np.uint32).view(np.int32),
+                "anchor": anchor[first].view(np.int64), "content": content.view(np.int64),
                 "key": batch.column("key").to_numpy()[row], "doc_id": batch.column("doc_id").to_numpy()[row],
                 "first": at[first] - units.starts[row], "more": more}
             yield packed(columns)

@@ -5,12 +5,14 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from biomecast.llm import (
-    chat, cover_tree, decontamination, mixing, recompression, repeated_bytes, simhash, token_files, toxicity, url_filter,
+    chat, cover_tree, decontamination, mixing, recompression, repeated_bytes, repeats, simhash, token_files,
+    toxicity, url_filter,
 )
 from biomecast.llm.components import connected_components
 
@@ -63,6 +65,14 @@ def test_repeated_strings_match_plain_search(docs, texts):
         assert bytes(r.rest) == bytes(b for b, g in zip(t, gone) if not g)
 
 
+def test_many_different_strings_under_one_anchor_stay_apart(spark):
+    rows = spark.range(300_000).selectExpr("id as key", "id as doc_id", "lpad(id, 8, '0') as text")
+    found = repeats.repeated_windows(
+        rows, 8, repeated_bytes.read_bytes,
+        lambda u: (np.zeros(len(u.names), dtype=np.uint64), np.ones(len(u.names), dtype=bool)), earlier_only=False)
+    assert found.count() == 0
+
+
 def test_near_duplicate_groups_match_all_pairs(docs):
     got = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     for a in got:
