@@ -31,8 +31,9 @@ class Node:
 def cover_tree(points: np.ndarray, rows: np.ndarray, leaf: int, shrink: float = 0.7, most: int = 32) -> Node:
     """A tree over ``points[rows]``: a node's children cover its points within ``shrink`` times its radius.
 
-    Centres of siblings lie further apart than that. Points too spread out to
-    be covered by ``most`` children stay together in one leaf.
+    Centres of siblings lie further apart than that. Where ``most`` children do
+    not cover all points, each point left joins the child with the nearest
+    centre, whose radius grows to hold it.
     """
     centre = points[rows[0]]
     away = np.sqrt(((points[rows] - centre) ** 2).sum(axis=1))
@@ -40,12 +41,15 @@ def cover_tree(points: np.ndarray, rows: np.ndarray, leaf: int, shrink: float =
     if len(rows) <= leaf or node.radius == 0:
         return node
     left, groups = rows, []
+    nearest, child = np.full(len(rows), np.inf), np.zeros(len(rows), dtype=np.int64)
     while len(left) and len(groups) < most:
-        near = ((points[left] - points[left[0]]) ** 2).sum(axis=1) <= (shrink * node.radius) ** 2
+        away = ((points[left] - points[left[0]]) ** 2).sum(axis=1)
+        near = away <= (shrink * node.radius) ** 2
+        child = np.where(away < nearest, len(groups), child)[~near]
+        nearest = np.minimum(away, nearest)[~near]
         groups.append(left[near])
         left = left[~near]
-    if not len(left) and len(groups) > 1:
-        node.children = [cover_tree(points, g, leaf, shrink, most) for g in groups]
+    node.children = [cover_tree(points, np.append(g, left[child == i]), leaf, shrink, most) for i, g in enumerate(groups)]
     return node
 
 

@@ -203,3 +203,15 @@ def test_piecewise_encoding_equals_encoding_whole_texts():
     got = token_files.Encoder(tokenizer, token_files.WORD_PIECES)(texts)
     want = token_files.Encoder(tokenizer)(texts)
     assert got.ids.tolist() == want.ids.tolist() and got.offsets.tolist() == want.offsets.tolist()
+
+
+def test_widely_spread_vectors_still_split_into_nodes():
+    points = np.random.default_rng(3).normal(size=(2000, 64))
+    leaves, stack = [], [cover_tree.cover_tree(points, np.arange(2000), 256)]
+    while stack:
+        node = stack.pop()
+        assert np.linalg.norm(points[node.rows] - node.centre, axis=1).max() <= node.radius + 1e-9
+        stack.extend(node.children)
+        leaves.extend([] if node.children else [node.rows])
+    assert max(map(len, leaves)) <= 256
+    assert sorted(np.concatenate(leaves)) == list(range(2000))
