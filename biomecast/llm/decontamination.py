@@ -10,15 +10,26 @@ functions.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biomecast.llm.common import read_table, stored
 
-# Positions of the compared words. However three words of fifteen are replaced,
-# one of these masks still finds all its words unchanged somewhere.
-MASKS = ((0, 2, 3, 4, 5), (0, 2, 3, 6, 7))
+
+class Mask(NamedTuple):
+    """Positions of the compared words, for items of ``least`` to ``most`` words."""
+
+    at: tuple[int, ...]
+    least: int
+    most: int
+
+
+# However a fifth of the words are replaced, in a window of fifteen or in a shorter item,
+# one of the masks for the item's length still finds all its words unchanged somewhere.
+MASKS = (Mask((0, 2, 3, 4, 5), 12, 1 << 30), Mask((0, 2, 3, 6, 7), 12, 1 << 30),
+         Mask((0, 1, 2), 3, 11), Mask((0, 1, 3), 4, 11))
 
 
 def words(text: Column) -> Column:
@@ -35,38 +46,45 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def seeds(hashes: Column, masks: Sequence[Sequence[int]]) -> Column:
+def seeds(hashes: Column, masks: Sequence[Mask]) -> Column:
     """One hash for each mask at each word, all of the first mask's first; null where a mask reaches beyond the text."""
     def one(h: Column, number: int, mask: Sequence[int]) -> Column:
         return F.transform(h, lambda w, i: F.when(F.get(h, i + mask[-1]).isNotNull(), F.xxhash64(
             F.lit(number), w, *[F.get(h, i + o) for o in mask[1:]])))
-    return bound(hashes, lambda h: F.concat(*[one(h, k, m) for k, m in enumerate(masks)]))
+    return bound(hashes, lambda h: F.concat(*[one(h, k, m.at) for k, m in enumerate(masks)]))
 
 
-def seed_rows(rows: DataFrame, key: str, masks: Sequence[Sequence[int]]) -> DataFrame:
-    """``key``, ``at`` (the word where the seed starts) and ``seed``."""
+def seed_rows(rows: DataFrame, key: str, masks: Sequence[Mask], by_length: bool = False) -> DataFrame:
+    """``key``, ``at`` (the word where the seed starts) and ``seed``; with ``by_length`` only of masks for the text's length."""
     hashes = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
     listed = rows.select(key, seeds(hashes, masks).alias("_seeds"))
     counted = listed.select(key, (F.size("_seeds") / len(masks)).cast("int").alias("_n"), "_seeds")
     # The outer form keeps the optimiser from testing for empty arrays first, which would compute them twice.
-    return (counted.select(key, "_n", F.posexplode_outer("_seeds").alias("_pos", "seed")).where("seed is not null")
-                   .select(key, (F.col("_pos") % F.col("_n")).alias("at"), "seed"))
+    listed = counted.select(key, "_n", F.posexplode_outer("_seeds").alias("_pos", "seed")).where("seed is not null")
+    if by_length:
+        number = F.floor(F.col("_pos") / F.col("_n"))
+        listed = listed.where(F.greatest(F.lit(False), *[
+            (number == k) & F.col("_n").between(m.least, m.most) for k, m in enumerate(masks)]))
+    return (listed.select(key, (F.col("_pos") % F.col("_n")).alias("at"), "seed"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 15, similarity: float = 0.8,
-                 masks: Sequence[Sequence[int]] = MASKS, broadcast_rows: int = 2_000_000) -> DataFrame:
+                 masks: Sequence[Mask] = MASKS, broadcast_rows: int = 2_000_000) -> DataFrame:
     """Pairs ``doc_id``, ``item_id`` that share a passage, with ``matching`` words and the passage's ``words``.
 
     A pair counts when, laid over each other without gaps, some ``window``
     consecutive words (or all, for a shorter item) agree in at least the share
     ``similarity``. Null and empty texts match nothing, nor do items with fewer
-    words than a mask picks. Repeated rows of either table give one pair.
+    words than any mask is for (three). Masks for lengths that no item has are left out. Repeated rows of either table give one pair.
     The benchmark's hashes are broadcast while there are at most
     ``broadcast_rows``; beyond that the join shuffles both sides.
     """
     docs = docs.select("doc_id", "text")
     items = benchmark.select("item_id", "text").where("text is not null")
-    wanted = stored(seed_rows(items, "item_id", masks).select("item_id", F.col("at").alias("item_at"), "seed")
+    length = F.size(words(F.col("text")))
+    has = items.agg(*[F.max(length.between(m.least, m.most)) for m in masks]).first()
+    masks = [m for m, found in zip(masks, has) if found] or masks
+    wanted = stored(seed_rows(items, "item_id", masks, by_length=True).select("item_id", F.col("at").alias("item_at"), "seed")
                     .distinct(), "benchmark-seeds")
     side = F.broadcast(wanted) if wanted.count() <= broadcast_rows else wanted
     hits = stored(seed_rows(docs, "doc_id", masks).join(side, "seed")

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -215,3 +216,15 @@ def test_widely_spread_vectors_still_split_into_nodes():
         leaves.extend([] if node.children else [node.rows])
     assert max(map(len, leaves)) <= 256
     assert sorted(np.concatenate(leaves)) == list(range(2000))
+
+
+def test_short_benchmark_items_are_found_with_every_allowed_replacement(spark):
+    docs, items = [], []
+    for n in range(3, 16):
+        item = [f"n{n}w{i}" for i in range(n)]
+        items.append((n, " ".join(item)))
+        for gone in combinations(range(n), n // 5):
+            docs.append((len(docs) * 100 + n, " ".join("zz" if i in gone else w for i, w in enumerate(item))))
+    got = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == sorted((d, d % 100) for d, _ in docs)
