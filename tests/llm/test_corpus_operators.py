@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from biomecast.llm import (
     chat, cover_tree, decontamination, mixing, recompression, repeated_bytes, repeats, simhash, token_files,
     toxicity, url_filter,
@@ -228,3 +229,11 @@ def test_short_benchmark_items_are_found_with_every_allowed_replacement(spark):
     got = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
                                        spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.item_id) for r in got) == sorted((d, d % 100) for d, _ in docs)
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    docs = spark.createDataFrame([(5, one), (4, one), (4, one), (None, one), (None, two), (None, two), (4, three)],
+                                 "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(one, 4), (two, None), (three, 4)]
