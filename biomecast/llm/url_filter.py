@@ -87,25 +87,28 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[Rule] = R
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` for every page.
 
     ``labelled`` has ``url`` and ``blocked`` (0 or 1). The trees are fitted on
-    at most ``max_training_rows`` of its rows, picked by a hash of the URL;
-    rows with nulls are left out. If they do not hold both labels, the one
+    at most ``max_training_rows`` different URLs, picked by a hash, each with its
+    more frequent label; how often a suffix is blocked is counted on all rows.
+    Rows with nulls are left out. If they do not hold both labels, the one
     label there is (or "allow") is everyone's verdict. Null URLs have an empty
     host and path and are judged like any other; repeated pages all stay.
     """
-    sample = (labelled.where("url is not null and blocked is not null")
-                      .select(F.lit(None).cast("long").alias("page_id"), "url", F.col("blocked").cast("double"))
-                      .orderBy(F.xxhash64("url"), "url", "blocked").limit(max_training_rows))
-    sample = stored(with_features(with_host_and_path(sample.select("page_id", "url")).join(
-        sample.select("url", "blocked").distinct(), "url")), "url-sample")
-    # At most one row per sampled URL, so this table is bounded and may be broadcast.
+    labelled = (labelled.where("url is not null and blocked is not null")
+                        .select(F.lit(None).cast("long").alias("page_id"), "url", F.col("blocked").cast("double")))
+    sample = stored(labelled.groupBy("page_id", "url").agg((F.avg("blocked") >= 0.5).cast("double").alias("blocked"))
+                            .orderBy(F.xxhash64("url"), "url").limit(max_training_rows), "labelled-urls")
+    sample = stored(with_features(with_host_and_path(sample).join(sample.select("url", "blocked"), "url")), "url-sample")
     prior = 4.0
     share = sample.agg(F.avg("blocked")).first()[0]
-    suffixes = sample.groupBy("suffix").agg(
-        ((F.sum("blocked") + prior * F.lit(share or 0.0)) / (F.count(F.lit(1)) + prior)).alias("suffix_blocked"),
-        F.log1p(F.count(F.lit(1))).alias("suffix_seen"))
+    # Stored, so that its size is known and the join below broadcasts it while it is small.
+    suffixes = stored(
+        labelled.select("blocked", F.translate(F.regexp_extract("url", AFTER_SCHEME, 1), UPPER, LOWER).alias("host"))
+                .groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
+            ((F.sum("blocked") + prior * F.lit(share or 0.0)) / (F.count(F.lit(1)) + prior)).alias("suffix_blocked"),
+            F.log1p(F.count(F.lit(1))).alias("suffix_seen")), "url-suffixes")
 
     def ready(urls: DataFrame) -> DataFrame:
-        known = urls.join(F.broadcast(suffixes), "suffix", "left").fillna(
+        known = urls.join(suffixes, "suffix", "left").fillna(
             {"suffix_blocked": share or 0.0, "suffix_seen": 0.0})
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
 

@@ -237,3 +237,13 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
                                  "doc_id long, text string").repartition(3)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted((r.text, r.doc_id) for r in kept) == [(one, 4), (two, None), (three, 4)]
+
+
+def test_a_very_common_url_does_not_crowd_out_the_others(spark):
+    labelled = spark.range(400).selectExpr(
+        "if(id % 2 = 0, concat('http://a.org/', id, '?a=1&b=2'), concat('http://b.org/read/', id)) AS url", "1 - id % 2 AS blocked")
+    first = labelled.orderBy(F.xxhash64("url")).limit(1)
+    common = first.crossJoin(spark.range(1000)).select("url", "blocked")
+    fresh = spark.createDataFrame([(1, "http://c.org/77?a=1&b=2"), (2, "http://c.org/read/78")], "page_id long, url string")
+    got = url_filter.filter_urls(fresh, labelled.unionByName(common), max_training_rows=300, trees=3).collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "allow"}
