@@ -15,6 +15,14 @@ from biomecast.session import scratch_path
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def word_table(kept: bytes) -> bytes:
+    """For ``bytes.translate``: A-Z in lower case, other ASCII bytes than ``kept`` as blanks.
+
+    Bytes beyond ASCII stay, so ``split`` then gives the words of UTF-8 text.
+    """
+    return bytes(b + 32 if 65 <= b <= 90 and b + 32 in kept else b if b > 127 or b in kept else 32 for b in range(256))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
