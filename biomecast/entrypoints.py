@@ -17,7 +17,8 @@ from biomecast.constants import (
     BIOMES, COARSEN_FACTORS, MAX_SCENARIOS, SCENARIO_ACC, SCENARIO_THICK,
 )
 from biomecast.plans import (
-    age_models, calibration, chronology, evaluation, fossil, modern, spatial, summaries,
+    age_models, analogues, calibration, chronology, climate, cross_validation, evaluation, fossil, modern,
+    spatial, summaries,
 )
 from biomecast.plans.model import BiomeModel, ModernWorkflow
 from biomecast.plans.scoring import profiles_wide, scores_long
@@ -188,6 +189,12 @@ def evaluate_modern_classification(spark: SparkSession, base: str, out_dir: str
     return evaluation.accuracy_metrics(comparison)
 
 
+def cross_validate_biome_model(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy on sites that neither trained the model nor set its thresholds, per fold."""
+    wf = modern_workflow(spark, base)
+    return cross_validation.fold_accuracy(wf.prepared, wf.diversity, wf.params)
+
+
 def score_density_curves(spark: SparkSession, base: str) -> DataFrame:
     return summaries.score_density(modern_workflow(spark, base).pairs)
 
@@ -272,6 +279,25 @@ def reconstruct_fossil_biomes(spark: SparkSession, base: str, out_dir: str | Non
     return fw.predictions
 
 
+def nearest_modern_analogues(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The ``k`` modern samples most similar to each fossil sample."""
+    wf = modern_workflow(spark, base)
+    samples = wf.prepared.join(wf.diversity.where("keep").select("id_sample"), "id_sample", "left_semi")
+    taxa = [c for c in wf.wide_counts.columns if c != "id_sample"]
+    return analogues.nearest_analogues(fossil_workflow(spark, base).percentages, samples, taxa, k)
+
+
+def reconstruct_fossil_climate(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Past moisture index and precipitation; the error on held-out modern samples is written."""
+    wf = modern_workflow(spark, base)
+    known = wf.split.join(wf.meta.select("id_sample", *climate.VARIABLES), "id_sample")
+    rows = modern.percent_of_sample(wf.prepared).select("id_sample", "name", F.col("percent").alias("p"))
+    model = climate.ClimateModel(materialize(rows), known)
+    model.test_error().write.mode("overwrite").parquet(f"{_out(spark, out_dir, 'reconstruct_fossil_climate')}/test_error")
+    fossils = fossil_workflow(spark, base).percentages.withColumnRenamed("percent", "p")
+    return model.estimate(fossils, ["id_sample", "id_entity", "age"])
+
+
 def fossil_overlapping_bins(spark: SparkSession, base: str) -> DataFrame:
     return fossil.binned(fossil_workflow(spark, base).predictions)
 

@@ -20,31 +20,28 @@ from biomecast.plans.scoring import score_map
 PAIR = ["biome", "paired_biome"]
 
 
-def pair_scores(matrix: DataFrame, biomes: Sequence[str] = BIOMES) -> DataFrame:
+def pair_scores(matrix: DataFrame, biomes: Sequence[str] = BIOMES, by: Sequence[str] = ()) -> DataFrame:
     """Positive and negative scores of every ordered pair of observed biomes.
 
     ``matrix`` is a test score matrix with ``id_sample`` and the observed
     label ``pnv``. Pairs are ordered (A, B) of distinct codes that are the
-    observed label of at least one scored sample.
+    observed label of at least one scored sample. ``by`` names columns that
+    keep several models apart.
     """
     coded = matrix.where(F.col("pnv").isin(*biomes))
-    # At most one row per biome code, so broadcasting it is bounded.
-    observed = coded.select(F.col("pnv").alias("paired_biome")).distinct()
+    # At most one row per model and biome code, so broadcasting it is bounded.
+    observed = coded.select(*by, F.col("pnv").alias("paired_biome")).distinct()
     lookup = score_map(biomes)
-    per_pair = (coded.select("id_sample", F.col("pnv").alias("biome"), lookup.alias("_m"),
+    per_pair = (coded.select(*by, "id_sample", F.col("pnv").alias("biome"), lookup.alias("_m"),
                              F.explode(F.array(*[F.lit(b) for b in biomes])).alias("paired_biome"))
                      .where(F.col("biome") != F.col("paired_biome"))
-                     .join(F.broadcast(observed), "paired_biome", "left_semi")
+                     .join(F.broadcast(observed), [*by, "paired_biome"], "left_semi")
                      .withColumn("_pos", F.element_at("_m", F.col("biome")))
                      .withColumn("_neg", F.element_at("_m", F.col("paired_biome")))
                      .where(F.col("_pos").isNotNull() & F.col("_neg").isNotNull()))
     two = F.array(F.struct(F.lit("positive").alias("class"), F.col("_pos").alias("score")),
                   F.struct(F.lit("negative").alias("class"), F.col("_neg").alias("score")))
-    return per_pair.select("biome", "paired_biome", "id_sample", F.inline(two))
-
-
-def roc_curves(pairs: DataFrame) -> DataFrame:
-    return roc.roc_curve(pairs, PAIR)
+    return per_pair.select(*by, "biome", "paired_biome", "id_sample", F.inline(two))
 
 
 def cutpoints_from_curve(curve: DataFrame, ties: str = "median") -> DataFrame:
@@ -57,19 +54,12 @@ def cutpoint_table(pairs: DataFrame, ties: str = "median") -> DataFrame:
     return cutpoints_from_curve(roc.roc_curve(pairs, PAIR), ties)
 
 
-def thresholds_from_cutpoints(cutpoints: DataFrame) -> DataFrame:
+def thresholds_from_cutpoints(cutpoints: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Lowest cutpoint of each biome over its paired biomes."""
-    return cutpoints.groupBy("biome").agg(F.min("cutpoint").alias("threshold1"))
+    return cutpoints.groupBy(*by, "biome").agg(F.min("cutpoint").alias("threshold1"))
 
 
 def deciding_pairs(cutpoints: DataFrame) -> DataFrame:
     """The pairs whose cutpoint sets their biome's threshold (ties all kept)."""
     return rows_at_group_min(cutpoints.select("biome", "paired_biome", F.col("cutpoint").alias("threshold1")),
                              ["biome"], "threshold1")
-
-
-def analogue_thresholds(matrix: DataFrame, biomes: Sequence[str] = BIOMES,
-                        ties: str = "median") -> DataFrame:
-    pairs = pair_scores(matrix, biomes)
-    curve = roc.roc_curve(pairs, PAIR)
-    return thresholds_from_cutpoints(roc.optimal_cutpoints(curve, PAIR, ties))

@@ -19,24 +19,26 @@ def best_test_biomes(matrix: DataFrame, biomes: Sequence[str] = BIOMES) -> DataF
     return best_biomes(matrix, TEST_KEYS, biomes)
 
 
-def accepted_predictions(best: DataFrame, thresholds: DataFrame) -> DataFrame:
+def accepted_predictions(best: DataFrame, thresholds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Best biomes whose score is strictly above the biome's threshold.
 
-    ``thresholds`` has one row per biome code, so it is broadcast.
+    ``thresholds`` has one row per biome code (and model, told apart by the
+    columns ``by``), so it is broadcast.
     """
-    return (best.join(F.broadcast(thresholds), "biome")
+    return (best.join(F.broadcast(thresholds), [*by, "biome"])
                 .where(F.col("simi_score") > F.col("threshold1")))
 
 
-def entity_comparison(matrix: DataFrame, accepted: DataFrame) -> DataFrame:
+def entity_comparison(matrix: DataFrame, accepted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Modal observed and modal predicted biome of each test entity.
 
     Votes count distinct samples; ties go to the byte-order-first value.
     Entities without an accepted sample are left out.
     """
-    observed = modal_value(matrix, ["id_entity"], "pnv", "id_sample", "observed_biome")
-    predicted = modal_value(accepted, ["id_entity"], "biome", "id_sample", "predicted_biome")
-    return predicted.join(observed, "id_entity").select("id_entity", "predicted_biome", "observed_biome")
+    keys = [*by, "id_entity"]
+    observed = modal_value(matrix, keys, "pnv", "id_sample", "observed_biome")
+    predicted = modal_value(accepted, keys, "biome", "id_sample", "predicted_biome")
+    return predicted.join(observed, keys).select(*keys, "predicted_biome", "observed_biome")
 
 
 def level_grid(spark: SparkSession, levels: Sequence[str] = BIOMES) -> DataFrame:
@@ -63,12 +65,12 @@ def confusion_percent(matrix: DataFrame) -> DataFrame:
                   .select("observed_biome", "predicted_biome", pct.alias("percent")))
 
 
-def accuracy_metrics(comparison: DataFrame) -> DataFrame:
+def accuracy_metrics(comparison: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Accuracy and balanced accuracy (mean recall over observed classes), x 100."""
     hit = (F.col("predicted_biome") == F.col("observed_biome")).cast("long")
-    per_class = comparison.groupBy("observed_biome").agg(F.count(F.lit(1)).alias("n"),
-                                                          F.sum(hit).alias("hits"))
-    return per_class.agg(
+    per_class = comparison.groupBy(*by, "observed_biome").agg(F.count(F.lit(1)).alias("n"),
+                                                               F.sum(hit).alias("hits"))
+    return per_class.groupBy(*by).agg(
         (F.lit(100.0) * F.sum("hits") / F.sum("n")).alias("accuracy"),
         F.avg(F.lit(100.0) * F.col("hits") / F.col("n")).alias("balanced_accuracy"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_entities"))

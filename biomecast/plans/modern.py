@@ -8,7 +8,7 @@ the join with the metadata is a broadcast or a sort-merge join on
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -112,14 +112,18 @@ def rows_of_role(prepared: DataFrame, split: DataFrame, role: str) -> DataFrame:
 
 def supported_taxa(prepared: DataFrame, split: DataFrame, minimum: int = SUPPORT_MINIMUM) -> DataFrame:
     """(label, taxon) pairs held by at least ``minimum`` training samples of the label."""
-    return (rows_of_role(prepared, split, "training")
-            .groupBy("pnv", "name").agg(F.count(F.lit(1)).alias("n_samples"))
+    return taxa_with_support(rows_of_role(prepared, split, "training"), minimum)
+
+
+def taxa_with_support(training: DataFrame, minimum: int, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`supported_taxa` from training rows; ``by`` names columns that keep several models apart."""
+    return (training.groupBy(*by, "pnv", "name").agg(F.count(F.lit(1)).alias("n_samples"))
             .where(F.col("n_samples") >= minimum))
 
 
-def percent_of_sample(rows: DataFrame, value: str = "value") -> DataFrame:
+def percent_of_sample(rows: DataFrame, value: str = "value", by: Sequence[str] = ()) -> DataFrame:
     """``100 * value / sum(value)`` within each sample; zero totals give no rows."""
-    w = Window.partitionBy("id_sample")
+    w = Window.partitionBy("id_sample", *by)
     total = F.sum(value).over(w)
     return (rows.withColumn("_total", total)
                 .where(F.col("_total") > 0)
@@ -140,25 +144,26 @@ def test_percentages(prepared: DataFrame, split: DataFrame) -> DataFrame:
             .select("id_sample", "id_entity", "pnv", "name", "percent"))
 
 
-def biome_sample_counts(train_pct: DataFrame) -> DataFrame:
+def biome_sample_counts(train_pct: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """n(b): training samples of each label with at least one supported row."""
-    return (train_pct.select("pnv", "id_sample").distinct()
-                     .groupBy("pnv").agg(F.count(F.lit(1)).alias("n")))
+    return (train_pct.select(*by, "pnv", "id_sample").distinct()
+                     .groupBy(*by, "pnv").agg(F.count(F.lit(1)).alias("n")))
 
 
-def biome_profiles(train_pct: DataFrame, supported: DataFrame) -> DataFrame:
+def biome_profiles(train_pct: DataFrame, supported: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean and sample standard deviation of each vocabulary taxon per biome.
 
     An absent taxon counts as 0 without densifying the data: from the ``k``
     positive values with mean ``m`` and population variance ``v`` among the
     biome's ``n`` samples, ``mean = sum / n`` and
     ``sd = sqrt((k v + m^2 k (n - k) / n) / (n - 1))``, null when ``n = 1``.
+    ``by`` names columns of both tables that keep several models apart.
     """
-    counts = biome_sample_counts(train_pct)
-    moments = (train_pct.groupBy("pnv", "name")
+    counts = biome_sample_counts(train_pct, by)
+    moments = (train_pct.groupBy(*by, "pnv", "name")
                         .agg(F.count(F.lit(1)).alias("k"), F.sum("percent").alias("s"),
                              F.avg("percent").alias("m"), F.var_pop("percent").alias("v")))
-    vocabulary = supported.select("name").distinct()
+    vocabulary = supported.select(*by, "name").distinct()
     # Every trained biome gets a row for every vocabulary taxon. Both lists are
     # bounded by the schema (labels, taxon columns), so the grid is small. A
     # label with training samples has supported taxa, so the labels are read
@@ -166,42 +171,17 @@ def biome_profiles(train_pct: DataFrame, supported: DataFrame) -> DataFrame:
     # exactly the labels that have training rows.
     biomes = [r["pnv"] for r in supported.select("pnv").distinct().orderBy("pnv").collect()]
     if not biomes:
-        return train_pct.sparkSession.createDataFrame(
-            [], "biome string, name string, mean_taxa double, sd_taxa double")
-    grid = vocabulary.select(F.explode(F.array(*[F.lit(b) for b in biomes])).alias("pnv"), "name")
+        return train_pct.limit(0).select(*by, F.col("pnv").alias("biome"), "name", F.col("percent").alias("mean_taxa"),
+                                         F.col("percent").alias("sd_taxa"))
+    grid = vocabulary.select(*by, F.explode(F.array(*[F.lit(b) for b in biomes])).alias("pnv"), "name")
     k = F.coalesce(F.col("k"), F.lit(0)).cast("double")
     n = F.col("n").cast("double")
     ss = F.col("k") * F.col("v") + F.col("m") * F.col("m") * F.col("k") * (n - F.col("k")) / n
     sd = (F.when(F.col("n") <= 1, F.lit(None).cast("double"))
            .when(k == 0, F.lit(0.0))
            .otherwise(F.sqrt(F.greatest(ss, F.lit(0.0)) / (n - 1))))
-    return (grid.join(F.broadcast(counts), "pnv")
-                .join(moments, ["pnv", "name"], "left")
-                .select(F.col("pnv").alias("biome"), "name",
+    return (grid.join(F.broadcast(counts), [*by, "pnv"])
+                .join(moments, [*by, "pnv", "name"], "left")
+                .select(*by, F.col("pnv").alias("biome"), "name",
                         (F.coalesce(F.col("s"), F.lit(0.0)) / n).alias("mean_taxa"),
                         sd.alias("sd_taxa")))
-
-
-@dataclass
-class ModernData:
-    """The intermediate tables of the modern training flow."""
-
-    prepared: DataFrame
-    diversity: DataFrame
-    split: DataFrame
-    supported: DataFrame
-    train_pct: DataFrame
-    test_pct: DataFrame
-
-
-def modern_flow(meta: DataFrame, wide_counts: DataFrame, region: dict = REGION,
-                fraction: float = TRAIN_FRACTION, seed: int = SPLIT_SEED,
-                support_minimum: int = SUPPORT_MINIMUM, n2_minimum: float = N2_MINIMUM) -> ModernData:
-    """Build the lazy plans from raw modern tables to training and test percentages."""
-    prepared = prepare_modern(meta, counts_to_long(wide_counts, positive_only=True), region)
-    diversity = hill_n2(prepared, n2_minimum)
-    split = stratified_split(diversity, fraction, seed)
-    supported = supported_taxa(prepared, split, support_minimum)
-    return ModernData(prepared, diversity, split, supported,
-                      training_percentages(prepared, split, supported),
-                      test_percentages(prepared, split))

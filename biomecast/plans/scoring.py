@@ -22,7 +22,7 @@ def _safe(biome: str) -> str:
     return "".join(ch if ch.isalnum() else "_" for ch in biome)
 
 
-def profiles_wide(profiles: DataFrame, biomes: Sequence[str] = BIOMES) -> DataFrame:
+def profiles_wide(profiles: DataFrame, biomes: Sequence[str] = BIOMES, by: Sequence[str] = ()) -> DataFrame:
     """One row per taxon with ``mean_taxa_<B>`` and ``sd_taxa_<B>`` per biome.
 
     A biome without profile rows gives null columns; other labels are left out.
@@ -32,12 +32,12 @@ def profiles_wide(profiles: DataFrame, biomes: Sequence[str] = BIOMES) -> DataFr
         hit = F.col("biome") == F.lit(b)
         aggs.append(F.max(F.when(hit, F.col("mean_taxa"))).alias(f"mean_taxa_{b}"))
         aggs.append(F.max(F.when(hit, F.col("sd_taxa"))).alias(f"sd_taxa_{b}"))
-    return profiles.groupBy("name").agg(*aggs)
+    return profiles.groupBy(*by, "name").agg(*aggs)
 
 
 def score_matrix(rows: DataFrame, profiles: DataFrame, keys: Sequence[str] = ("id_sample",),
                  biomes: Sequence[str] = BIOMES, epsilon: float = EPSILON,
-                 scale: float = SCALE) -> DataFrame:
+                 scale: float = SCALE, by: Sequence[str] = ()) -> DataFrame:
     """Distance and similarity of each sample to each biome, one row per sample.
 
     ``rows`` holds ``name`` and ``percent`` plus the ``keys`` (the sample id
@@ -45,9 +45,10 @@ def score_matrix(rows: DataFrame, profiles: DataFrame, keys: Sequence[str] = ("i
     the vocabulary contribute; a null spread makes that biome's distance null.
     Output columns: the keys, ``d_<B>`` (distance) and ``s_<B>`` (similarity
     rounded to 9 places). Samples without a vocabulary row give no row.
+    ``by`` names those of the ``keys`` that tell several models' profiles apart.
     """
-    wide = profiles_wide(profiles, biomes)
-    joined = rows.select(*keys, "name", "percent").join(F.broadcast(wide), "name")
+    wide = profiles_wide(profiles, biomes, by)
+    joined = rows.select(*keys, "name", "percent").join(F.broadcast(wide), [*by, "name"])
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for b in biomes:
         mean, sd = F.col(f"mean_taxa_{b}"), F.col(f"sd_taxa_{b}")

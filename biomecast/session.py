@@ -71,11 +71,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet to the shared scratch folder and read it back.
 
-    The checkpoint lives in the shared folder, so a lost executor does not
-    force a recomputation of everything upstream.
+    This computes ``df`` once and cuts its lineage, so a lost executor does
+    not force a recomputation of everything upstream. Later steps read only
+    the columns and rows they need, and know the table's size when they plan
+    their joins.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
