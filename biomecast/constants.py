@@ -88,3 +88,9 @@ DENSITY_POINTS = 512
 
 # Number of equal-width bins of the Hill N2 histogram.
 HISTOGRAM_BINS = 100
+
+# Colours of the biomes on exported maps.
+BIOME_COLOURS: dict[str, str] = {
+    "XRTW": "#E6706E", "STEP": "#FAD272", "DESE": "#F7FFCA", "TDBF": "#FFC0CB", "TENW": "#8FB83E",
+    "CODF": "#58D68D", "CMXF": "#A2D9CE", "CONF": "#239B56", "WTMF": "#CCCCFF", "TUND": "#DFFF00",
+}

@@ -18,7 +18,7 @@ from biomecast.constants import (
 )
 from biomecast.plans import (
     age_models, analogues, calibration, chronology, climate, cross_validation, evaluation, fossil, modern,
-    spatial, summaries,
+    slice_export, spatial, summaries,
 )
 from biomecast.plans.model import BiomeModel, ModernWorkflow
 from biomecast.plans.scoring import profiles_wide, scores_long
@@ -336,6 +336,14 @@ def fossil_slice_maps(spark: SparkSession, base: str, out_dir: str | None = None
     return _write_read(maps, out, partition_by="centre")
 
 
+def export_slice_maps(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """GeoJSON maps of the dominant biomes, one per slice; returns their cores as read back."""
+    maps = materialize(fossil.dominant_biomes(fossil_workflow(spark, base).predictions))
+    out = f"{_out(spark, out_dir, 'export_slice_maps')}/maps"
+    slice_export.write_slice_maps(maps, spatial.clip_rings(Tables(spark, base).land_rings), out)
+    return slice_export.read_slice_points(spark, out)
+
+
 def biome_transitions(spark: SparkSession, base: str) -> DataFrame:
     """Where each entity's dominant biome changes from one millennial slice to the next."""
     return fossil.biome_transitions(fossil.dominant_biomes(fossil_workflow(spark, base).predictions))
@@ -560,6 +568,16 @@ def raster_code_counts(spark: SparkSession, base: str) -> DataFrame:
     return spatial.code_counts(_cells(spark, base), Tables(spark, base).biome_legend)
 
 
+def biome_map_agreement(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Raster code and label under each modern sample; the share of agreeing samples per biome is written."""
+    t, split = Tables(spark, base), modern_workflow(spark, base).split
+    positions = t.modern_meta.select("id_sample", "longitude", "latitude").join(split, "id_sample", "left_semi")
+    agreement = materialize(spatial.map_agreement(split, spatial.codes_at_points(positions, t.biome_tiles), t.biome_legend))
+    spatial.agreement_by_biome(agreement).write.mode("overwrite").parquet(
+        f"{_out(spark, out_dir, 'biome_map_agreement')}/by_biome")
+    return agreement
+
+
 def raster_biome_layers(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Named land cells inside the polygons' extent; written for mapping."""
     t = Tables(spark, base)

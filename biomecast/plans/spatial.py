@@ -9,9 +9,9 @@ it. Work grows with cells plus crossings, not with their product.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biomecast.constants import CLIP_EXTENT, COARSEN_FACTORS, DISPLAY_BREAKS
@@ -221,3 +221,57 @@ def clip_rings(rings: DataFrame, extent: dict[str, float] = CLIP_EXTENT) -> Data
                                    F.shiftright(F.col("seq"), bits), name="_rn")
     return numbered.select(F.col("polygon_id").cast("int"), F.col("ring_id").cast("int"),
                            (F.col("_rn") - 1).cast("int").alias("seq"), "x", "y")
+
+
+def codes_at_points(points: DataFrame, tiles: DataFrame, key: str = "id_sample") -> DataFrame:
+    """``key`` and ``code`` of the raster cell under each point (``longitude``, ``latitude``).
+
+    A cell holds its west and north edge. Points in no cell, or in one without
+    a code, have a null code. Tiles and points meet in grid squares as large as
+    the largest tile, so each tile lies in a few squares and each point in one;
+    then the cell's place in the tile's array is computed and read, and no tile
+    is taken apart.
+    """
+    rows = F.ceil(F.size("cells") / F.col("width"))
+    boxes = materialize(tiles.select("tile_id", "x0", "y0", "dx", "dy", F.col("width").cast("long").alias("width"),
+                                     rows.alias("height"), F.size("cells").alias("size")))
+    largest = boxes.agg(F.max(F.col("width") * F.col("dx")).alias("x"), F.max(F.col("height") * F.col("dy")).alias("y")).first()
+    if largest["x"] is None:
+        return points.select(key, F.lit(None).cast("int").alias("code"))
+
+    def squares(low: Column, high: Column, size: float) -> Column:
+        return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
+
+    # Half a cell more on each side, so that rounding hides no tile from a point on its edge.
+    x, y, dx, dy = (F.col(c) for c in ("x0", "y0", "dx", "dy"))
+    boxes = (boxes.withColumn("_sx", squares(x - dx / 2, x + (F.col("width") + 0.5) * dx, largest["x"]))
+                  .withColumn("_sy", squares(y - (F.col("height") + 0.5) * dy, y + dy / 2, largest["y"])))
+    lon, lat = F.col("longitude"), F.col("latitude")
+    asked = points.select(key, "longitude", "latitude", F.floor(lon / largest["x"]).alias("_sx"), F.floor(lat / largest["y"]).alias("_sy"))
+
+    def holding(guess: Column, count: Column, holds: Callable[[Column], Column]) -> Column:
+        near = F.array(guess, guess - 1, guess + 1)
+        return F.get(F.filter(near, lambda i: (i >= 0) & (i < count) & holds(i)), F.lit(0))
+
+    column = holding(F.floor((lon - x) / dx), F.col("width"),
+                     lambda i: (x + (i + 0.5) * dx - dx / 2 <= lon) & (lon < x + (i + 0.5) * dx + dx / 2))
+    row = holding(F.floor((y - lat) / dy), F.col("height"),
+                  lambda i: (y - (i + 0.5) * dy - dy / 2 < lat) & (lat <= y - (i + 0.5) * dy + dy / 2))
+    place = (row * F.col("width") + column).cast("int")
+    found = (asked.join(boxes, ["_sx", "_sy"]).select(key, "tile_id", place.alias("place"), "size").where("place < size")
+                  .groupBy(key).agg(F.min(F.struct("tile_id", "place")).alias("_at")).select(key, "_at.*"))
+    codes = found.join(tiles.select("tile_id", "cells"), "tile_id").select(key, F.get("cells", "place").alias("code"))
+    return points.select(key).join(codes, key, "left")
+
+
+def map_agreement(samples: DataFrame, codes: DataFrame, legend: DataFrame) -> DataFrame:
+    """Whether the raster's label under each sample equals its observed biome ``pnv``; null without a label."""
+    named = codes.join(F.broadcast(legend.select("code", "label")), "code", "left")
+    return (samples.select("id_sample", "pnv").join(named, "id_sample")
+                   .select("id_sample", "pnv", "code", "label", (F.col("label") == F.col("pnv")).alias("agrees")))
+
+
+def agreement_by_biome(agreement: DataFrame) -> DataFrame:
+    """Share of agreeing samples among those with a raster label, per observed biome."""
+    return (agreement.groupBy("pnv").agg(F.count("agrees").alias("n_labelled"), F.count_if("agrees").alias("n_agreeing"))
+                     .withColumn("share", F.try_divide("n_agreeing", "n_labelled")))

@@ -25,7 +25,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
         elif pd.api.types.is_bool_dtype(s) or s.dtype == object and s.map(lambda v: isinstance(v, bool)).any():
-            out[c] = s.astype("object")
+            out[c] = s.astype("object").where(s.notna(), None)
     return out
 
 
