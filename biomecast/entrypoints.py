@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from biomecast.constants import (
     BIOMES, COARSEN_FACTORS, MAX_SCENARIOS, SCENARIO_ACC, SCENARIO_THICK,
@@ -24,7 +25,8 @@ from biomecast.plans.model import BiomeModel, ModernWorkflow
 from biomecast.plans.scoring import profiles_wide, scores_long
 from biomecast.session import materialize, scratch_path
 from biomecast.sources import age_model_files, csv_io
-from biomecast.sources.tables import Tables
+from biomecast.sources.delivered_csv import read_delivered
+from biomecast.sources.tables import SCHEMAS, Tables
 from biomecast.streaming import jobs as streams
 
 # Cut-off of the incremental date jobs when none is given (UTC).
@@ -80,6 +82,21 @@ def ingest_modern_counts(spark: SparkSession, base: str, out_dir: str | None = N
     return modern.counts_to_long(wide)
 
 
+def import_modern_csv(spark: SparkSession, meta_path: str, counts_path: str, out_dir: str | None = None) -> DataFrame:
+    """Modern metadata and counts from delivered CSV files, as one row per sample and counted taxon.
+
+    The joined table and the unreadable lines of each file are written.
+    """
+    out = _out(spark, out_dir, "import_modern_csv")
+    declared = SCHEMAS["modern_meta"]
+    meta, bad_meta = read_delivered(spark, meta_path, declared)
+    counts, bad_counts = read_delivered(spark, counts_path, StructType([declared["id_sample"]]), DoubleType())
+    bad_meta.write.mode("overwrite").parquet(f"{out}/unreadable_meta")
+    bad_counts.write.mode("overwrite").parquet(f"{out}/unreadable_counts")
+    kept = meta.select("id_sample", "id_site", "id_entity", "latitude", "longitude", "pnv", "mi", "map")
+    return _write_read(kept.join(modern.counts_to_long(counts), "id_sample"), f"{out}/modern")
+
+
 def prepare_modern_counts(spark: SparkSession, base: str) -> DataFrame:
     return modern_workflow(spark, base).prepared
 

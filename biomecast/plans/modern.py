@@ -25,22 +25,17 @@ PREPARED_COLUMNS = ["id_sample", "id_site", "id_entity", "latitude", "longitude"
 def counts_to_long(wide: DataFrame, positive_only: bool = False) -> DataFrame:
     """Wide counts to ``(id_sample, name, value)`` rows of recorded cells.
 
-    Repeated count rows are exact copies of one sample, so distinct long rows
-    remove them. Deduplicating after the unpivot keeps the shuffled rows
-    narrow (whole-stage code generation stops at 100 columns). Zeros stay
-    (counted and absent) unless ``positive_only``, which drops them inside
-    the generator so they never become rows; null cells give no row.
+    Zeros stay (counted and absent) unless ``positive_only``; null cells give
+    no row. Repeated count rows are exact copies of one sample. They are
+    removed while a sample's cells are still packed in one row, so a sample is
+    shuffled once and not once per taxon.
     """
     taxa = [c for c in wide.columns if c != "id_sample"]
-    # Exploding one taxon -> count map is a single generator; it plans and
-    # runs faster than an unpivot (Expand) with one projection per column.
-    cells = F.map_from_arrays(F.array(*[F.lit(t) for t in taxa]),
-                              F.array(*[F.col(t).cast("double") for t in taxa]))
-    if positive_only:
-        cells = F.map_filter(cells, lambda _, v: v > 0)
-    return (wide.select("id_sample", F.explode(cells).alias("name", "value"))
-                .where(F.col("value").isNotNull())
-                .distinct())
+    cells = F.array(*[F.struct(F.lit(i).alias("taxon"), F.col(f"`{t}`").cast("double").alias("value")) for i, t in enumerate(taxa)])
+    used = F.filter(cells, lambda c: c["value"] > 0 if positive_only else c["value"].isNotNull())
+    return (wide.select("id_sample", used.alias("cells")).distinct()
+                .select("id_sample", F.inline("cells"))
+                .select("id_sample", F.get(F.array(*[F.lit(t) for t in taxa]), "taxon").alias("name"), "value"))
 
 
 def orphan_count_rows(wide: DataFrame, meta: DataFrame) -> DataFrame:

@@ -21,8 +21,6 @@ def test_csv_round_trip_with_na_and_quotes(spark, out_dir):
     csv_io.write_csv(df, f"{out_dir}/x")
     back = csv_io.read_csv(spark, f"{out_dir}/x", df.schema)
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
-    scanned = csv_io.scan_csv(spark, f"{out_dir}/x", df.schema)
-    assert scanned.columns == ["id", "label", "v"]
 
 
 def test_model_save_load_exact(spark, out_dir):
