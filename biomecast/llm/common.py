@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from biomecast.session import scratch_path
 
@@ -38,6 +39,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` and all columns of ``docs`` as the struct ``row``, whatever their names.
+
+    Columns added by an operator then clash with none; ``select("row.*")`` unpacks.
+    """
+    return docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
                 max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``max_bytes`` of text.

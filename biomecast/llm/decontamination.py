@@ -76,6 +76,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 15, simila
     consecutive words (or all, for a shorter item) agree in at least the share
     ``similarity``. Null and empty texts match nothing, nor do items with fewer
     words than any mask is for (three). Masks for lengths that no item has are left out. Repeated rows of either table give one pair.
+    Documents with a null id give no pairs, as nothing could refer to them. Empty tables give none either.
+    Whole texts are searched, whatever their length.
     The benchmark's hashes are broadcast while there are at most
     ``broadcast_rows``; beyond that the join shuffles both sides.
     """

@@ -117,13 +117,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repea
     the same mix.
     """
     _, plan = mixing_plan(docs, weights, max_repeats, seed, preference)
-    kept = docs.columns
     plan = plan.select(F.col("source").alias("_source"), "whole", "odds", "in_rank", "first_rank")
-    marked = (docs.select(*[F.col(f"`{c}`") for c in kept], random_odds(seed).alias("_random_odds"),
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    marked = (docs.select("source", row, random_odds(seed).alias("_random_odds"),
                           (F.lit(1.0) if preference is None else preference.cast("double")).alias("_preference"))
-                  .join(plan, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_copies", copies()))
-    return (marked.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-                  .select(*[F.col(f"`{c}`") for c in kept]))
+                  .join(plan, F.col("source").eqNullSafe(F.col("_source"))).select("row", copies().alias("copies")))
+    return (marked.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+                  .select("row.*"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

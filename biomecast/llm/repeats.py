@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from biomecast.llm.common import stored, text_slices
 
 SLICE_BYTES = 3 << 20
+BUCKET_BYTES = 16 << 20
 
 
 def mix(a: np.ndarray, b: np.ndarray | int, salt: int = 1) -> np.ndarray:
@@ -103,10 +104,12 @@ def repeated_windows(docs: DataFrame, width: int, read: Callable[[pa.Array], Uni
     no row.
 
     Stretches travel as arrays, one row for each slice of input and bucket of
-    anchors. There are as many buckets as shuffle partitions, and a bucket is
-    compared in memory.
+    anchors. A bucket is compared in memory by a task of its own. There are at
+    least as many buckets as shuffle partitions, and one for every
+    ``BUCKET_BYTES`` of text, so buckets do not grow with the corpus.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-text_bytes // BUCKET_BYTES))
     docs = docs.where("doc_id is not null") if earlier_only else docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
 
     def packed(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -185,7 +188,7 @@ def repeated_windows(docs: DataFrame, width: int, read: Callable[[pa.Array], Uni
     sent = "bucket int, " + ", ".join(f"{f} array<{'long' if t == pa.int64() else 'int'}>" for f, t in FIELDS.items())
 
     def looked_up(rows: DataFrame, label: str) -> DataFrame:
-        return stored(rows.where(F.size("key") > 0).repartition(buckets, "bucket").mapInArrow(
+        return stored(rows.where(F.size("key") > 0).repartitionById(buckets, "bucket").mapInArrow(
             compare, "key long, first long, last long, open boolean"), label)
 
     known = looked_up(docs.mapInArrow(stretches, sent), "shared-stretches")

@@ -65,10 +65,13 @@ class Encoder:
     With ``pieces``, the pattern by which the tokenizer splits a text, every
     distinct piece is encoded once and remembered. That is right for tokenizers
     that bring texts to NFC and lower case and encode each piece on its own.
+    Texts that hold a special token as plain letters are encoded whole, as the
+    tokenizer looks for such tokens before it splits a text.
     """
 
     def __init__(self, tokenizer, pieces: str | None = None):
         self.tokenizer, self.pieces = tokenizer, pieces
+        self.special = [] if tokenizer.encode_special_tokens else [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
@@ -95,6 +98,17 @@ class Encoder:
         texts = pc.fill_null(texts, "")
         if self.pieces is None:
             return self.encode(texts.to_pylist())
+        whole = np.zeros(len(texts), dtype=bool)
+        for token in self.special:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        if not whole.any():
+            return self.by_pieces(texts)
+        apart = self.encode(texts.filter(pa.array(whole)).to_pylist())
+        rest = self.by_pieces(pc.if_else(pa.array(whole), "", texts))
+        both = Ragged(np.concatenate([rest.ids, apart.ids]), np.concatenate([rest.offsets, rest.offsets[-1] + apart.offsets[1:]]))
+        return both.joined(np.where(whole, len(texts) - 1 + np.cumsum(whole), np.arange(len(texts))), np.arange(len(texts) + 1))
+
+    def by_pieces(self, texts: pa.Array) -> Ragged:
         words, word, text_bounds = distinct_parts(pc.ascii_lower(texts))
         # In a word that is not all ASCII, letters take up their accents before the split, and the one letter whose
         # lower case is a letter and a mark is written so, as a mark is a piece of its own. Letters alone are one piece.
@@ -108,19 +122,19 @@ class Encoder:
         return self.known.joined(rows[piece], word_bounds).joined(word, text_bounds)
 
 
-def worker_encoder(tokenizer_file: str, pieces: str | None) -> Encoder:
+def worker_encoder(tokenizer_file: str, pieces: str | None, special_tokens: bool) -> Encoder:
     """The encoder of this Python worker, which its later tasks use again with all it remembers.
 
     Spark reuses its workers, but they receive this package anew with every
     task. So the encoder is kept in a module of its own.
     """
     kept = sys.modules.setdefault("biomecast_worker_encoders", ModuleType("biomecast_worker_encoders")).__dict__
-    key = f"{tokenizer_file} {pieces}"
+    key = f"{tokenizer_file} {pieces} {special_tokens}"
     if key not in kept:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = not special_tokens
         kept[key] = Encoder(tokenizer, pieces)
     return kept[key]
 
@@ -133,16 +147,18 @@ def distinct_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
-                      pieces: str | None = None) -> None:
+                      pieces: str | None = None, special_tokens: bool = True) -> None:
     """Encode ``docs`` (``doc_id``, ``text``; other columns are ignored) into token files under ``path``.
 
     A null text counts as empty and gives only the end id. Repeated ids are
     all kept, ordered by their text. An empty table gives empty files.
     ``pieces`` speeds up tokenizers that split texts by it (see ``Encoder``).
+    A special token written out in a text becomes that token, as the tokenizer
+    does by default; without ``special_tokens`` it is read as plain letters.
     ``path/tokens`` holds the ids; ``path/shards`` the first token position of each file.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer_file, pieces)
+        encoder = worker_encoder(tokenizer_file, pieces, special_tokens)
         shard, start = TaskContext.get().partitionId(), 0
         for batch in text_slices(batches, "text"):
             ids, offsets = encoder(batch.column("text"))
