@@ -5,6 +5,9 @@ the stage before it kept and returns those it keeps itself. ``folder`` holds
 the other tables (``labels``, ``benchmark``). ``run`` applies the stages in
 order and writes each result to the shared scratch folder before the next one
 reads it, so a lost executor never repeats an earlier stage.
+
+Every stage takes an empty table, whole texts of any length, and further
+columns of any name, which it hands on unchanged.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biomecast.llm.common import read_table, stored
+from biomecast.llm.common import packed, read_table, stored
 from biomecast.llm.decontamination import contaminated
 from biomecast.llm.mixing import mix_sources
 from biomecast.llm.simhash import near_duplicates
@@ -24,25 +27,30 @@ from biomecast.session import scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose probability of being toxic is below one half."""
-    return fitted_chain(spark, folder, docs).score(docs).where("p_toxic < 0.5").select(*docs.columns)
+    """Keep documents whose probability of being toxic is below one half. Null and empty texts are not toxic."""
+    chain = fitted_chain(spark, folder, docs.select("doc_id", "text"))
+    return chain.score(packed(docs, "text")).where("p_toxic < 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row of each near-duplicate group: the one with the smallest id, null ids last."""
+    """Keep one row of each near-duplicate group: the one with the smallest id, null ids last.
+
+    Null and empty texts are one group.
+    """
     # Ids may be null or repeated, so rows are told apart by numbers; stored, as they could change when computed again.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
-    kept = (rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
-                .groupBy("component_id").agg(first).select("first._row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = stored(packed(docs).withColumn("number", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "number")).alias("first")
+    kept = (rows.select("number", "row.doc_id").join(groups.select(F.col("doc_id").alias("number"), "component_id"), "number")
+                .groupBy("component_id").agg(first).select("first.number"))
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that share no passage with the benchmark."""
-    leaks = contaminated(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Keep documents that share no passage with the benchmark. Only the text decides, so ids may be null or repeated."""
+    rows = packed(docs).withColumn("content", F.xxhash64("row.text"))
+    leaks = contaminated(rows.select(F.col("content").alias("doc_id"), "row.text"), read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias("content")).distinct()
+    return rows.join(leaks, "content", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
