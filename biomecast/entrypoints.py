@@ -525,11 +525,16 @@ def merge_clean_core_dates(spark: SparkSession, base: str, cutoff: str = DEFAULT
 def entities_to_remodel(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTOFF,
                         out_dir: str | None = None) -> DataFrame:
     """Entities changed after ``cutoff``; their age-model inputs are rewritten."""
-    dates, entities, _ = _dates(spark, base)
+    dates, entities, samples = _dates(spark, base)
     changed = materialize(chronology.entities_changed_since(dates, entities, cutoff))
-    _, clean, breaks, numbered, summary = _age_inputs(spark, base)
-    age_model_files.rewrite_entities(summary, clean, numbered, breaks, changed,
-                                     f"{_out(spark, out_dir, 'entities_to_remodel')}/inputs")
+    ids = changed.select("id_entity")
+    clean = materialize(chronology.clean_dates(dates, entities))
+    # Which clean names collide depends on all dated entities; the rest is only prepared for the changed ones.
+    summary = materialize(chronology.dated_entities(entities, clean).join(ids, "id_entity", "left_semi"))
+    numbered = chronology.numbered_depths(samples.join(ids, "id_entity", "left_semi"), entities)
+    age_model_files.write_age_model_inputs(
+        summary, clean, numbered, chronology.hiatus_depths(dates, entities),
+        f"{_out(spark, out_dir, 'entities_to_remodel')}/inputs", rewrite=True)
     return changed
 
 

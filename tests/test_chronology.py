@@ -1,6 +1,7 @@
 """Dating rows, entity names, depth numbering, interpolation and age-model runs."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,23 +137,51 @@ def test_merge_by_key_is_idempotent(spark):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect())) == [(1, 10.0), (2, 21.0), (3, 30.0)]
 
 
-def test_input_files_rerun_skips_done_chunks(spark, out_dir):
-    summary = spark.createDataFrame([(1, "A", "A", 1, 1, 0, True), (2, "B", "B", 1, 1, 0, True),
-                                     (3, "C", "B", 1, 0, 0, False), (4, "!", "", 1, 0, 0, True)],
-                                    "id_entity long, entity_name string, clean_name string, n_dates long, "
-                                    "n_depths long, n_hiatuses long, written boolean")
-    clean = spark.createDataFrame([(1, 1, "A", "x", 100.0, 1.0, 10.0, 1), (2, 2, "B", "y", 50.0, 1.0, 3.0, 1),
-                                   (3, 4, "!", "z", 70.0, 1.0, 4.0, 1)],
-                                  "id_date long, id_entity long, entity_name string, lab_num string, age double, "
-                                  "error double, depth double, cc int")
-    numbered = spark.createDataFrame([(1, 1, 1, 20.0), (2, 2, 1, 2.0)], "id_entity long, id_sample long, id int, depth double")
-    breaks = spark.createDataFrame([(5, 2, 1.0)], "id_date long, id_entity long, depth double")
-    first = age_model_files.write_age_model_inputs(summary, clean, numbered, breaks, out_dir, n_chunks=4)
-    again = age_model_files.write_age_model_inputs(summary, clean, numbered, breaks, out_dir, n_chunks=4)
-    assert sorted(first) == [0, 1, 2, 3] and again == []
-    files = age_model_files.read_age_model_inputs(spark, out_dir)
-    assert sorted(r["clean_name"] for r in files["dates"].collect()) == ["", "A", "B"]
-    assert [r["clean_name"] for r in files["hiatuses"].collect()] == ["B"]
+@pytest.fixture()
+def age_inputs(spark):
+    summary = spark.createDataFrame([(1, "A", True), (2, "B", True), (3, "B", False), (4, "", True)],
+                                    "id_entity long, clean_name string, written boolean")
+    clean = spark.createDataFrame([(1, "x, \"1\"", 100.0, 1.0, 10.0, 1), (2, None, 50.5, 1.0, 3.0, 1), (4, "z", 70.0, 1.0, None, 1)],
+                                  "id_entity long, lab_num string, age double, error double, depth double, cc int")
+    numbered = spark.range(1, 26).selectExpr("1L AS id_entity", "CAST(id AS int) AS id", "id / 2 AS depth").union(
+        spark.sql("SELECT 2L, 1, CAST(2.0 AS double)"))
+    breaks = spark.createDataFrame([(2, 1.0), (3, 9.0)], "id_entity long, depth double")
+    return summary, clean, numbered, breaks
+
+
+def _rows(tables):
+    return {name: sorted(map(tuple, df.collect()), key=str) for name, df in tables.items()}
+
+
+def test_input_files_hold_each_entitys_rows(spark, out_dir, age_inputs):
+    """A core with more rows than fit one file is split."""
+    age_model_files.write_age_model_inputs(*age_inputs, out_dir, part_rows=10)
+    got = _rows(age_model_files.read_age_model_inputs(spark, out_dir))
+    assert got["dates"] == sorted([('x, "1"', 100.0, 1.0, 10.0, 1, "A"), (None, 50.5, 1.0, 3.0, 1, "B"), ("z", 70.0, 1.0, None, 1, "")], key=str)
+    assert got["depths"] == sorted([(i, i / 2, "A") for i in range(1, 26)] + [(1, 2.0, "B")], key=str)
+    assert got["hiatuses"] == [(1.0, "B")]
+    assert len(list(Path(out_dir, "core-A").glob("depths-*.csv"))) == 3
+
+
+def test_a_rerun_writes_only_what_is_missing(spark, out_dir, age_inputs):
+    age_model_files.write_age_model_inputs(*age_inputs, out_dir)
+    before = _rows(age_model_files.read_age_model_inputs(spark, out_dir))
+    Path(out_dir, "core-A", "state").write_text("being written")  # as after a stop halfway
+    stamps = {p: p.stat().st_mtime_ns for p in Path(out_dir).glob("core-*/*.csv")}
+    assert {r[-1] for r in _rows(age_model_files.read_age_model_inputs(spark, out_dir))["dates"]} == {"B", ""}
+    age_model_files.write_age_model_inputs(*age_inputs, out_dir)
+    assert _rows(age_model_files.read_age_model_inputs(spark, out_dir)) == before
+    assert {p.parent.name for p, t in stamps.items() if p.stat().st_mtime_ns != t} == {"core-A"}
+
+
+def test_a_name_that_newly_collides_is_withdrawn(spark, out_dir, age_inputs):
+    summary, clean, numbered, breaks = age_inputs
+    age_model_files.write_age_model_inputs(*age_inputs, out_dir)
+    later = summary.where("id_entity in (2, 4)").withColumn("written", F.col("id_entity") == 4)
+    age_model_files.write_age_model_inputs(later, clean.withColumn("age", F.col("age") + 1), numbered, breaks, out_dir, rewrite=True)
+    got = age_model_files.read_age_model_inputs(spark, out_dir)
+    assert {(r.clean_name, r.age) for r in got["dates"].collect()} == {("A", 100.0), ("", 71.0)}
+    assert got["hiatuses"].count() == 0
 
 
 def _interpolate_by_hand(dates, breaks, depth):
