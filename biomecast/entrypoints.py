@@ -19,7 +19,7 @@ from biomecast.constants import (
 )
 from biomecast.plans import (
     age_models, analogues, calibration, chronology, climate, cross_validation, evaluation, fossil, modern,
-    slice_export, spatial, summaries,
+    scenario_choice, slice_export, spatial, summaries,
 )
 from biomecast.plans.model import BiomeModel, ModernWorkflow
 from biomecast.plans.scoring import profiles_wide, scores_long
@@ -494,6 +494,22 @@ def age_model_scenarios(spark: SparkSession, base: str) -> DataFrame:
     return chronology.scenario_grid(dated, SCENARIO_ACC, SCENARIO_THICK, MAX_SCENARIOS)
 
 
+def choose_age_model_scenarios(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The accumulation rate and section thickness that best predict each core's left-out dates.
+
+    The sample ages under each core's chosen scenario are written.
+    """
+    dates, entities, samples = _dates(spark, base)
+    clean = materialize(chronology.clean_dates(dates, entities))
+    wanted = chronology.dated_entities(entities, clean).where("written")
+    scenarios = chronology.scenario_pairs(SCENARIO_ACC, SCENARIO_THICK, MAX_SCENARIOS)
+    chosen = materialize(scenario_choice.chosen_scenarios(wanted, clean, scenarios))
+    depths = samples.select("id_entity", "id_sample", F.col("depth_cm").alias("depth"))
+    scenario_choice.ages_at(depths, chosen).write.mode("overwrite").parquet(
+        f"{_out(spark, out_dir, 'choose_age_model_scenarios')}/sample_ages")
+    return chosen.drop("top", "boundary_ages")
+
+
 def run_age_models(spark: SparkSession, base: str) -> DataFrame:
     """Linear age model run on every writable entity, with a status per entity."""
     _, clean, breaks, numbered, summary = _age_inputs(spark, base)

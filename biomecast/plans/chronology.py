@@ -264,13 +264,9 @@ def readiness(entities: DataFrame, clean: DataFrame, numbered: DataFrame,
                             F.coalesce("n_samples_dated", zero).alias("n_samples_dated")))
 
 
-def scenario_grid(dated: DataFrame, acc: tuple[float, float, float], thick: tuple[float, float, float],
-                  max_scenarios: int) -> DataFrame:
-    """The first ``max_scenarios`` (acc, thick) pairs per writable entity.
-
-    The pairs come from the parameters alone, so they are a literal array
-    exploded per entity; no join is needed.
-    """
+def scenario_pairs(acc: tuple[float, float, float], thick: tuple[float, float, float],
+                   max_scenarios: int) -> list[tuple[float, float]]:
+    """The first ``max_scenarios`` (acc, thick) pairs of two ranges given as (first, last, step)."""
     def steps(lo: float, hi: float, by: float) -> list[float]:
         out, v = [], lo
         while v <= hi + 1e-9:
@@ -278,7 +274,17 @@ def scenario_grid(dated: DataFrame, acc: tuple[float, float, float], thick: tupl
             v += by
         return out
 
-    pairs = [(a, t) for a in steps(*acc) for t in steps(*thick)][:max_scenarios]
+    return [(a, t) for a in steps(*acc) for t in steps(*thick)][:max_scenarios]
+
+
+def scenario_grid(dated: DataFrame, acc: tuple[float, float, float], thick: tuple[float, float, float],
+                  max_scenarios: int) -> DataFrame:
+    """The first ``max_scenarios`` (acc, thick) pairs per writable entity.
+
+    The pairs come from the parameters alone, so they are a literal array
+    exploded per entity; no join is needed.
+    """
+    pairs = scenario_pairs(acc, thick, max_scenarios)
     grid = F.array(*[F.struct(F.lit(i + 1).alias("scenario"), F.lit(a).alias("acc"), F.lit(t).alias("thick"))
                      for i, (a, t) in enumerate(pairs)])
     return (dated.where(F.col("written"))
