@@ -18,8 +18,8 @@ from biomecast.constants import (
     BIOMES, COARSEN_FACTORS, MAX_SCENARIOS, SCENARIO_ACC, SCENARIO_THICK,
 )
 from biomecast.plans import (
-    age_models, analogues, calibration, chronology, climate, cross_validation, evaluation, fossil, modern,
-    scenario_choice, slice_export, spatial, summaries,
+    age_models, analogues, calibration, change, chronology, climate, cross_validation, date_calibration, evaluation,
+    fossil, modern, scenario_choice, slice_export, spatial, summaries,
 )
 from biomecast.plans.model import BiomeModel, ModernWorkflow
 from biomecast.plans.scoring import profiles_wide, scores_long
@@ -315,6 +315,17 @@ def reconstruct_fossil_climate(spark: SparkSession, base: str, out_dir: str | No
     return model.estimate(fossils, ["id_sample", "id_entity", "age"])
 
 
+def vegetation_turnover(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Mean change in pollen composition between successive 500-year steps; each core's changes are written."""
+    out = f"{_out(spark, out_dir, 'vegetation_turnover')}/core_changes"
+    return change.mean_turnover(_write_read(change.composition_changes(fossil_workflow(spark, base).percentages), out))
+
+
+def taxon_abundance_maps(spark: SparkSession, base: str) -> DataFrame:
+    """Mean percentage of every taxon per grid cell and time slice."""
+    return change.abundance_maps(fossil_workflow(spark, base).percentages)
+
+
 def fossil_overlapping_bins(spark: SparkSession, base: str) -> DataFrame:
     return fossil.binned(fossil_workflow(spark, base).predictions)
 
@@ -415,6 +426,13 @@ def clean_core_dates(spark: SparkSession, base: str, out_dir: str | None = None)
     return _write_read(chronology.clean_dates(dates, entities), out)
 
 
+def calibrate_core_dates(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Calendar age and 95% range of every clean date."""
+    dates, entities, _ = _dates(spark, base)
+    out = f"{_out(spark, out_dir, 'calibrate_core_dates')}/dates"
+    return _write_read(date_calibration.calibrated_dates(chronology.clean_dates(dates, entities)), out)
+
+
 def calibrated_only_dates(spark: SparkSession, base: str) -> DataFrame:
     """Dating rows that only have a calibrated age, as further ages for their cores."""
     dates, entities, _ = _dates(spark, base)
