@@ -51,12 +51,6 @@ def code_of_label(col: Column, mapping: Mapping[str, str] = LABEL_TO_CODE) -> Co
     return F.try_element_at(lookup, col)
 
 
-def ordered_rank(col: Column, levels: Iterable[str]) -> Column:
-    """1-based position of the value in a level list, null when absent."""
-    arr = F.array(*[F.lit(v) for v in levels])
-    return F.nullif(F.array_position(arr, col), F.lit(0)).cast("int")
-
-
 def round_score(col: Column, digits: int = SCORE_DIGITS) -> Column:
     """Round half to even, the way scores are compared everywhere."""
     return F.bround(col, digits)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,6 +66,39 @@ def bucketed_running_sum(df: DataFrame, partition_cols: Sequence[str], order_col
     return out.drop(_BUCKET, *[f"_o_{v}" for v in value_cols])
 
 
+# Rows that tie in a value are told apart by blocks of this many ids (as a power of two).
+TIE_BLOCK_BITS = 16
+MOST_BORDERS = 10_000
+
+
+def with_place(df: DataFrame, value: str, tie_id: Column, bucket_rows: int = 1 << 18) -> DataFrame:
+    """Add ``_place``: buckets that never decrease in ``value`` (nulls last), then ``tie_id`` order.
+
+    The borders are quantiles of the data, so no bucket holds much more than
+    ``bucket_rows`` rows (beyond ``MOST_BORDERS`` buckets they grow), whatever
+    the values' range. A value so common that it
+    is a border itself, and missing values, are split by blocks of ``tie_id``.
+    """
+    v = F.col(value)
+    number = v.isNotNull() & ~F.isnan(v)
+    n = min(df.where(number).count() // bucket_rows, MOST_BORDERS)
+    found = df.where(number).agg(F.percentile_approx(value, [k / (n + 1) for k in range(1, n + 1)], 10 * (n + 1))).first()[0] if n else None
+    borders = [float("-inf"), *sorted(set(found or ()))]
+    last = len(borders)
+    if last > 1:
+        df = (Bucketizer(splits=[*borders, float("inf")], inputCol="_known", outputCol="_bin", handleInvalid="keep")
+              .transform(df.withColumn("_known", F.when(number, v).otherwise(F.lit(float("nan"))))).drop("_known"))
+    else:
+        df = df.withColumn("_bin", F.when(number, F.lit(0)).otherwise(F.lit(last)))
+    # In each bin its lower border comes first; of the missing values, those that are no numbers do.
+    border = F.get(F.array(*[F.lit(b) for b in borders]), F.col("_bin").cast("int"))
+    ties = ~number | (v == border)
+    later = F.when(number, v != border).otherwise(v.isNull())
+    block = F.when(ties, F.greatest(F.shiftright(F.coalesce(tie_id, F.lit(0)).cast("long"), TIE_BLOCK_BITS), F.lit(0))).otherwise(F.lit(0))
+    step = 2 * F.col("_bin").cast("long") + later.cast("long")
+    return df.withColumn("_place", step * F.lit(1 << 40) + block).drop("_bin")
+
+
 def rows_at_group_max(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """Every row whose ``col`` equals its group's maximum (ties all kept).
 

@@ -16,7 +16,7 @@ from biomecast.constants import (
 )
 from biomecast.functions.columns import contains_any, decimal_number, null_codes
 from biomecast.functions.names import clean_name
-from biomecast.operators.ranking import bucketed_fill, bucketed_row_number
+from biomecast.operators.ranking import bucketed_fill, bucketed_row_number, with_place
 from biomecast.session import materialize
 
 CLEAN_COLUMNS = ["id_date", "id_entity", "entity_name", "lab_num", "age", "error", "depth", "cc"]
@@ -35,7 +35,7 @@ def _with_entities(dates: DataFrame, entities: DataFrame, how: str = "inner") ->
     return dates.join(entities.select("id_entity", "entity_name", "latitude"), "id_entity", how)
 
 
-def _classified(dates: DataFrame, entities: DataFrame, calibrated_fallback: bool = False) -> DataFrame:
+def _classified(dates: DataFrame, entities: DataFrame) -> DataFrame:
     """Every dating row with its parsed fields and its fate ('date', 'hiatus' or a reason)."""
     rows = dates.join(
         entities.select("id_entity", "entity_name", "latitude", F.lit(True).alias("_has_entity")),
@@ -44,9 +44,6 @@ def _classified(dates: DataFrame, entities: DataFrame, calibrated_fallback: bool
     no_age = F.col("age_c14").isNull() | contains_any(F.col("age_c14"), NOT_GIVEN_PATTERN)
     c14 = decimal_number(F.col("age_c14"))
     age = null_codes(c14, MISSING_AGE_CODES)
-    if calibrated_fallback:
-        age = F.coalesce(age, null_codes(decimal_number(F.col("age_calib")), MISSING_AGE_CODES))
-        no_age = no_age & F.col("age_calib").isNull()
     fate = (F.when(F.col("_has_entity").isNull(), "no_entity")
              .when(F.col("date_type").isNull(), "no_type")
              .when(is_hiatus, "hiatus")
@@ -63,16 +60,15 @@ def _classified(dates: DataFrame, entities: DataFrame, calibrated_fallback: bool
         fate.alias("fate"))
 
 
-def clean_dates(dates: DataFrame, entities: DataFrame, calibrated_fallback: bool = False,
-                with_entered_at: bool = False) -> DataFrame:
+def clean_dates(dates: DataFrame, entities: DataFrame, with_entered_at: bool = False) -> DataFrame:
     """Usable dates: ``(id_date, id_entity, entity_name, lab_num, age, error, depth, cc)``.
 
     Rows of entities missing from ``entities``, hiatuses, missing types,
     missing or 'not given' ages, non-numeric ages and missing-value codes are
-    dropped. ``age_calib`` is only used with ``calibrated_fallback``.
+    dropped. Calibrated ages are not used.
     """
     cols = CLEAN_COLUMNS + (["entered_at"] if with_entered_at else [])
-    return _classified(dates, entities, calibrated_fallback).where(F.col("fate") == "date").select(*cols)
+    return _classified(dates, entities).where(F.col("fate") == "date").select(*cols)
 
 
 def calibrated_dates(dates: DataFrame, entities: DataFrame) -> DataFrame:
@@ -131,23 +127,21 @@ def entity_names(entities: DataFrame) -> DataFrame:
     return named.join(shared, "clean_name").select("id_entity", "entity_name", "clean_name", "collides")
 
 
-# Depths are numbered in buckets of this many centimetres, so a very long
-# core is numbered by many tasks; nulls sort last.
-DEPTH_BUCKET_CM = 1.0
-_NULL_BUCKET = 1 << 60
+def numbered_depths(samples: DataFrame, entities: DataFrame, bucket_rows: int = 1 << 18) -> DataFrame:
+    """Samples of known entities numbered 1, 2, ... by depth (nulls last), then id.
 
-
-def numbered_depths(samples: DataFrame, entities: DataFrame) -> DataFrame:
-    """Samples of known entities numbered 1, 2, ... by depth (nulls last), then id."""
+    Depths are numbered in buckets of about ``bucket_rows`` rows, so a very
+    long core, or very many samples at one depth, are numbered by many tasks.
+    """
     rows = (samples.join(entities.select("id_entity"), "id_entity", "left_semi")
                    .select("id_entity", "id_sample", F.col("depth_cm").alias("depth")))
-    bucket = F.coalesce(F.floor(F.col("depth") / DEPTH_BUCKET_CM), F.lit(_NULL_BUCKET))
-    ranked = bucketed_row_number(rows, ["id_entity"],
-                                 [F.col("depth").asc_nulls_last(), F.col("id_sample")], bucket, "id")
+    ranked = bucketed_row_number(with_place(rows, "depth", F.col("id_sample"), bucket_rows), ["id_entity"],
+                                 [F.col("depth").asc_nulls_last(), F.col("id_sample")], F.col("_place"), "id")
     return ranked.select("id_entity", "id_sample", F.col("id").cast("int").alias("id"), "depth")
 
 
-def interpolated_ages(numbered: DataFrame, clean: DataFrame, hiatuses: DataFrame) -> DataFrame:
+def interpolated_ages(numbered: DataFrame, clean: DataFrame, hiatuses: DataFrame,
+                      bucket_rows: int = 1 << 18) -> DataFrame:
     """Linear age between the nearest dates above and below, never across a hiatus.
 
     Dates at one depth merge into their mean age. Rows are ordered by depth,
@@ -167,7 +161,7 @@ def interpolated_ages(numbered: DataFrame, clean: DataFrame, hiatuses: DataFrame
     samples = (numbered.where(F.col("depth").isNotNull())
                        .select("id_entity", "depth", F.lit(2).alias("kind"),
                                F.lit(None).cast("double").alias("age"), "id_sample"))
-    events = dates.unionByName(breaks).unionByName(samples)
+    events = with_place(dates.unionByName(breaks).unionByName(samples), "depth", F.col("id_sample"), bucket_rows)
     marker = F.when(F.col("kind") < 2, F.struct(F.col("depth").alias("d"), F.col("age").alias("a"),
                                                 (F.col("kind") == 0).alias("brk")))
     # The nearest event above is a forward fill in (depth, kind, id) order and
@@ -176,13 +170,12 @@ def interpolated_ages(numbered: DataFrame, clean: DataFrame, hiatuses: DataFrame
     # tasks. Only samples carry an id, and one event at most sits at a depth
     # and kind, so the order is unique.
     sid = F.coalesce(F.col("id_sample"), F.lit(-1).cast("long"))
-    depth_bucket = F.floor(F.col("depth") / DEPTH_BUCKET_CM)
     filled = bucketed_fill(events, ["id_entity"], [F.col("depth"), F.col("kind"), sid],
-                           depth_bucket, marker, "_up")
+                           F.col("_place"), marker, "_up")
     # The second fill reads its input three times (rows, bucket ends, bucket
     # list); materialising the first fill keeps it from being recomputed.
     filled = bucketed_fill(materialize(filled), ["id_entity"], [-F.col("depth"), -F.col("kind"), -sid],
-                           -depth_bucket, marker, "_down")
+                           -F.col("_place"), marker, "_down")
     d, a, b = F.col("depth"), F.col("_up"), F.col("_down")
     usable_up = a.isNotNull() & ~a["brk"]
     usable_down = b.isNotNull() & ~b["brk"]

@@ -201,14 +201,14 @@ def _interpolate_by_hand(dates, breaks, depth):
     return a1 + (depth - d1) * (a2 - a1) / (d2 - d1)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_interpolation_matches_by_hand_on_tables(spark, data_dir, folder):
+@pytest.mark.parametrize("folder, bucket_rows", [("sf0.001", 1 << 18), ("sf0.001", 50), ("odd", 400)])
+def test_interpolation_matches_by_hand_on_tables(spark, data_dir, folder, bucket_rows):
     from biomecast.sources.tables import Tables
     t = Tables(spark, f"{data_dir}/{folder}")
     clean = chronology.clean_dates(t.core_dates, t.fossil_entities)
     breaks = chronology.hiatus_depths(t.core_dates, t.fossil_entities)
     numbered = chronology.numbered_depths(t.fossil_samples, t.fossil_entities)
-    got = {r["id_sample"]: r["age"] for r in chronology.interpolated_ages(numbered, clean, breaks).collect()}
+    got = {r["id_sample"]: r["age"] for r in chronology.interpolated_ages(numbered, clean, breaks, bucket_rows).collect()}
     dates, cuts = {}, {}
     for r in clean.where(F.col("depth").isNotNull()).collect():
         dates.setdefault(r["id_entity"], []).append((r["depth"], r["age"]))
