@@ -2,9 +2,8 @@
 
 Tiles explode into cell rows; land polygons arrive as vertex rows. The land
 mask never pairs cells with edges: for each grid row, the edge crossings of
-every polygon are turned into 'inside' intervals (even-odd rule), and one
-sort-based sweep per grid row tells each cell whether any interval covers
-it. Work grows with cells plus crossings, not with their product.
+every polygon are turned into 'inside' intervals (even-odd rule), and each cell
+looks only at the few intervals of its row and longitude band.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from biomecast.constants import CLIP_EXTENT, COARSEN_FACTORS, DISPLAY_BREAKS
-from biomecast.operators.ranking import bucketed_lag, bucketed_row_number, bucketed_running_sum
+from biomecast.operators.ranking import bucketed_lag, bucketed_row_number
 from biomecast.session import materialize
 
 CELL_COLUMNS = ["gx", "gy", "x", "y", "code"]
@@ -78,6 +77,8 @@ def ring_edges(rings: DataFrame) -> DataFrame:
 
 # Edges and grid rows meet on latitude bands of this many degrees.
 BAND_DEGREES = 1.0
+# Land intervals of a grid row are listed per longitude band of this many degrees.
+SPAN_DEGREES = 10.0
 
 
 def land_mask(cells: DataFrame, rings: DataFrame) -> DataFrame:
@@ -105,22 +106,15 @@ def land_mask(cells: DataFrame, rings: DataFrame) -> DataFrame:
                       .withColumn("_m", F.count(F.lit(1)).over(Window.partitionBy("y", "polygon_id")))
                       .withColumn("_next", F.lead("xc").over(w))
                       .where((F.col("_next").isNotNull()) & (((F.col("_m") - F.col("_k")) % 2) == 1)))
-    bounds = F.array(F.struct(F.col("xc").alias("x"), F.lit(1).alias("delta")),
-                     F.struct(F.col("_next").alias("x"), F.lit(-1).alias("delta")))
-    # The interval ends are few next to the cells and are read by every
-    # branch of the sweep, so they are materialised once.
-    events = (materialize(spans.select("y", F.inline(bounds)))
-              .select("y", "x", "delta", F.lit(0).alias("_kind"),
-                      *[F.lit(None).cast(t).alias(c) for c, t in
-                        (("gx", "long"), ("gy", "long"), ("code", "int"), ("resolution", "double"))]))
-    points = cells.select("y", "x", F.lit(0).alias("delta"), F.lit(1).alias("_kind"),
-                          "gx", "gy", "code", "resolution")
-    # Sweep each grid row west to east; interval ends sort before cells at the
-    # same x. The running sum runs per longitude band of the row with a carry
-    # from the bands west of it, so a long grid row is split over many tasks.
-    swept = bucketed_running_sum(events.unionByName(points), ["y"], [F.col("x"), F.col("_kind")],
-                                 F.floor(F.col("x") / BAND_DEGREES), ["delta"])
-    return (swept.where((F.col("_kind") == 1) & (F.col("cum_delta") > 0))
+    # Each grid row's intervals are kept in short lists per longitude band. They are
+    # few next to the cells; stored, their size is known, and while it is small the
+    # join below leaves the cells where they are.
+    low, high = (F.floor(F.col(c) / SPAN_DEGREES) for c in ("xc", "_next"))
+    inside = materialize(spans.select("y", F.struct(F.col("xc").alias("west"), F.col("_next").alias("east")).alias("span"),
+                                      F.explode(F.sequence(low, high)).alias("band"))
+                              .groupBy("y", "band").agg(F.collect_list("span").alias("spans")))
+    on_land = F.exists("spans", lambda s: (s["west"] <= F.col("x")) & (F.col("x") < s["east"]))
+    return (cells.withColumn("band", F.floor(F.col("x") / SPAN_DEGREES)).join(inside, ["y", "band"]).where(on_land)
                  .select("gx", "gy", "x", "y", "code", "resolution"))
 
 
