@@ -35,6 +35,9 @@ NO_ANALOGUE = "NONA"
 # Study region, exclusive bounds, no longitude wrap.
 REGION = {"lon_min": -10.0, "lon_max": 200.0, "lat_min": 15.0, "lat_max": 75.0}
 
+# Radius of the sphere on which distances between places are measured.
+EARTH_RADIUS_KM = 6371.0
+
 # Model parameters.
 EPSILON = 0.5           # added to a profile's spread before dividing
 SCALE = 100.0           # similarity = exp(-distance / SCALE)

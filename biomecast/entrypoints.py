@@ -19,7 +19,7 @@ from biomecast.constants import (
 )
 from biomecast.plans import (
     age_models, analogues, calibration, change, chronology, climate, cross_validation, date_calibration, evaluation,
-    fossil, modern, scenario_choice, slice_export, spatial, summaries,
+    fossil, modern, past_maps, scenario_choice, slice_export, spatial, summaries, zones,
 )
 from biomecast.plans.model import BiomeModel, ModernWorkflow
 from biomecast.plans.scoring import profiles_wide, scores_long
@@ -372,6 +372,20 @@ def export_slice_maps(spark: SparkSession, base: str, out_dir: str | None = None
     return slice_export.read_slice_points(spark, out)
 
 
+def gridded_past_biomes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Biome of the nearest core for every land cell and slice; one map table per slice is written."""
+    maps = fossil.dominant_biomes(fossil_workflow(spark, base).predictions)
+    cells = past_maps.land_cells(spark, Tables(spark, base).land_rings)
+    out = f"{_out(spark, out_dir, 'gridded_past_biomes')}/maps"
+    return _write_read(past_maps.nearest_core_maps(maps, cells), out, partition_by="centre")
+
+
+def pollen_zones(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches of similar vegetation down each core."""
+    samples = zones.packed_samples(fossil_workflow(spark, base).percentages, Tables(spark, base).fossil_samples)
+    return zones.pollen_zones(samples)
+
+
 def biome_transitions(spark: SparkSession, base: str) -> DataFrame:
     """Where each entity's dominant biome changes from one millennial slice to the next."""
     return fossil.biome_transitions(fossil.dominant_biomes(fossil_workflow(spark, base).predictions))

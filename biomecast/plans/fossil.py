@@ -64,32 +64,38 @@ def samples_with_ages(ages: DataFrame, entities: DataFrame) -> tuple[DataFrame,
     return parsed, quarantined
 
 
-def summed_counts(counts: DataFrame) -> DataFrame:
-    """Non-null counts per (sample, taxon): exact repeats once, then summed.
+def summed_counts(counts: DataFrame, kept: DataFrame) -> DataFrame:
+    """Non-null counts per (sample, taxon) of the ``kept`` samples: exact repeats once, then summed.
 
     The distinct ``(sample, taxon, count)`` rows are combined map-side before
     their shuffle, so even a group of copies holding a large share of all
     rows leaves each input task as one row. The deduplicated rows are then
     shuffled once by ``id_sample``, which also serves the join with the
-    samples and the per-sample total that follow.
+    samples and the per-sample total that follow. While the kept ids are few
+    enough to broadcast, Spark moves the semi join below the combining step,
+    so counts of other samples are never shuffled.
     """
     distinct = (counts.where(F.col("count").isNotNull())
-                      .select("id_sample", "taxon", "count").distinct())
+                      .select("id_sample", "taxon", "count").distinct()
+                      .join(kept.select("id_sample"), "id_sample", "left_semi"))
     return (distinct.repartition("id_sample")
                     .groupBy("id_sample", "taxon")
                     .agg(F.sum("count").alias("count")))
 
 
-def fossil_percentages(parsed: DataFrame, counts: DataFrame, region: dict = REGION,
-                       max_age: float = MAX_AGE) -> DataFrame:
-    """Percent of each taxon per sample of the region and age window, zeros kept.
+def samples_in_window(parsed: DataFrame, region: dict = REGION, max_age: float = MAX_AGE) -> DataFrame:
+    """The samples of the region and age window."""
+    return parsed.where(strictly_inside(F.col("longitude"), F.col("latitude"), region)
+                        & (F.col("age") <= max_age)).select(*SAMPLE_KEYS)
+
+
+def fossil_percentages(kept: DataFrame, counts: DataFrame) -> DataFrame:
+    """Percent of each taxon per sample of ``kept`` (see :func:`samples_in_window`), zeros kept.
 
     The denominator is the sample's total over all taxa; samples whose
     counts sum to 0 give no rows.
     """
-    kept = parsed.where(strictly_inside(F.col("longitude"), F.col("latitude"), region)
-                        & (F.col("age") <= max_age)).select(*SAMPLE_KEYS)
-    rows = summed_counts(counts).join(kept, "id_sample")
+    rows = summed_counts(counts, kept).join(kept, "id_sample")
     total = F.sum("count").over(Window.partitionBy("id_sample"))
     return (rows.withColumn("_total", total).where(F.col("_total") > 0)
                 .select(*SAMPLE_KEYS, F.col("taxon").alias("name"),
@@ -143,7 +149,9 @@ class FossilWorkflow:
 
     @cached_property
     def percentages(self) -> DataFrame:
-        return fossil_percentages(self.parsed, self.counts, self.region, self.max_age)
+        # Stored, so that their size is known when the joins with the counts are planned.
+        kept = materialize(samples_in_window(self.parsed, self.region, self.max_age))
+        return fossil_percentages(kept, self.counts)
 
     @cached_property
     def matrix(self) -> DataFrame:

@@ -73,7 +73,7 @@ def test_percentages_keep_zeros_and_drop_zero_totals(spark):
     counts = spark.createDataFrame(
         [(1, "a", 3.0), (1, "a", 3.0), (1, "a", 1.0), (1, "b", 0.0), (1, "c", None), (2, "a", 0.0), (3, "a", 5.0)],
         "id_sample long, taxon string, count double")
-    got = {(r["id_sample"], r["name"]): r["percent"] for r in fossil.fossil_percentages(parsed, counts).collect()}
+    got = {(r["id_sample"], r["name"]): r["percent"] for r in fossil.fossil_percentages(fossil.samples_in_window(parsed), counts).collect()}
     assert got == {(1, "a"): 100.0, (1, "b"): 0.0}
 
 
