@@ -18,7 +18,7 @@ from biomecast.constants import (
     BIOMES, COARSEN_FACTORS, MAX_SCENARIOS, SCENARIO_ACC, SCENARIO_THICK,
 )
 from biomecast.plans import (
-    age_models, analogues, calibration, change, chronology, climate, cross_validation, date_calibration, evaluation,
+    age_models, analogues, bayesian_ages, calibration, change, chronology, climate, cross_validation, date_calibration, evaluation,
     fossil, modern, past_maps, scenario_choice, slice_export, spatial, summaries, zones,
 )
 from biomecast.plans.model import BiomeModel, ModernWorkflow
@@ -548,6 +548,15 @@ def run_age_models(spark: SparkSession, base: str) -> DataFrame:
     return age_models.run_per_entity(clean, breaks, numbered, summary.where(F.col("written")))
 
 
+def bayesian_age_models(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Age and 95% range of every sample depth, from all dates and hiatuses of its core."""
+    dates, entities, samples = _dates(spark, base)
+    depths = (samples.join(entities, "id_entity", "left_semi")
+                     .select("id_entity", "id_sample", F.col("depth_cm").alias("depth")))
+    ages = bayesian_ages.sample_ages(depths, chronology.clean_dates(dates, entities), chronology.hiatus_depths(dates, entities))
+    return _write_read(ages, f"{_out(spark, out_dir, 'bayesian_age_models')}/ages")
+
+
 def age_model_readiness(spark: SparkSession, base: str) -> DataFrame:
     entities, clean, breaks, numbered, _ = _age_inputs(spark, base)
     return chronology.readiness(entities, clean, numbered, breaks)
