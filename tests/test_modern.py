@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from biomecast.operators import roc
 from biomecast.plans import calibration, evaluation, modern
 from biomecast.plans.scoring import best_biomes, score_matrix, scores_long
+from biomecast.session import materialize
 
 
 def test_hill_n2_examples(spark):
@@ -153,3 +154,18 @@ def test_balanced_accuracy_counts_unpredicted_class_as_zero(spark):
     assert row["balanced_accuracy"] == pytest.approx(50.0)
     empty = evaluation.accuracy_metrics(comparison.limit(0)).collect()[0]
     assert empty["accuracy"] is None and empty["n_entities"] == 0
+
+
+WIDE = "id_sample long, alba double, `b.nigra` double, cana double"
+
+
+def test_counts_are_not_broadcast_to_the_metadata(spark):
+    # Unpacked counts look small to the planner but may be most of the data.
+    wide = materialize(spark.createDataFrame([(1, 3.0, 0.0, None), (2, 1.0, 2.0, 4.0), (2, 1.0, 2.0, 4.0)], WIDE))
+    meta = spark.createDataFrame(
+        [(1, 10, 100, 40.0, 20.0, "tundra"), (2, 10, 100, 40.0, 20.0, "tundra")],
+        "id_sample long, id_site long, id_entity long, latitude double, longitude double, pnv string")
+    prepared = modern.prepare_modern(meta, modern.counts_to_long(wide, positive_only=True))
+    assert "SortMergeJoin [id_sample" in prepared._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["id_sample"], r["name"], r["value"]) for r in prepared.collect()) == [
+        (1, "alba", 3.0), (2, "alba", 1.0), (2, "b.nigra", 2.0), (2, "cana", 4.0)]
