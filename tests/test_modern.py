@@ -1,6 +1,7 @@
 """Worked cases of the modern training, scoring and calibration steps."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -169,3 +170,12 @@ def test_counts_are_not_broadcast_to_the_metadata(spark):
     assert "SortMergeJoin [id_sample" in prepared._jdf.queryExecution().executedPlan().toString()
     assert sorted((r["id_sample"], r["name"], r["value"]) for r in prepared.collect()) == [
         (1, "alba", 3.0), (2, "alba", 1.0), (2, "b.nigra", 2.0), (2, "cana", 4.0)]
+
+
+def test_only_repeated_count_rows_are_compared(spark):
+    wide = spark.createDataFrame([(1, 3.0, 0.0, None), (2, 1.0, 2.0, 4.0), (2, 1.0, 2.0, 4.0), (3, None, None, None)], WIDE)
+    counts = modern.counts_to_long(wide)
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[id_sample.*?Join (\w+)", plan, re.DOTALL)[1] == "LeftSemi"
+    assert sorted((r["id_sample"], r["name"], r["value"]) for r in counts.collect()) == [
+        (1, "alba", 3.0), (1, "b.nigra", 0.0), (2, "alba", 1.0), (2, "b.nigra", 2.0), (2, "cana", 4.0)]
