@@ -45,7 +45,8 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str, probs:
                      .withColumn("_hi", F.ceil(pos).cast("long"))
                      .withColumn("_frac", pos - F.col("_lo"))
                      .withColumn("_z", zeros))
-    at = ranked.select(*keys, "_rank", F.col(value).alias("_v"))
+    # All values are on this side, so it must not be broadcast to the few wanted ranks.
+    at = ranked.select(*keys, "_rank", F.col(value).alias("_v")).hint("merge")
 
     def pick(which: str) -> DataFrame:
         rank_in_given = F.col(which) - F.col("_z")

@@ -22,6 +22,21 @@ def values(spark):
     return materialize(spark.createDataFrame([("a", i, i / 8.0) for i in range(9)], "g string, i long, v double"))
 
 
+def test_quantiles_merge_the_ranked_values(values):
+    found = stats.order_statistics(values, ["g"], "v", [0.25, 0.5], 4.0)
+    assert joins(found, "SortMergeJoin", "_rank") == 2 and joins(found, "BroadcastHashJoin", "_rank") == 0
+    assert tuple(found.first()) == ("a", 0.25, 0.5)
+
+
+def test_buckets_are_merged(values):
+    bucket = F.floor(F.col("v") * 4)
+    for df in (bucketed_row_number(values, ["g"], [F.col("v")], bucket),
+               bucketed_running_sum(values, ["g"], [F.col("v")], bucket, ["i"]),
+               bucketed_lag(values, ["g"], "v", "i", bucket, "before")):
+        assert joins(df, "SortMergeJoin", "_bucket") == 1 and joins(df, "BroadcastHashJoin", "_bucket") == 0
+        assert df.count() == 9
+
+
 def test_sample_ids_are_merged_with_their_counts(spark):
     prepared = materialize(spark.createDataFrame([(1, "alba", 2.0), (2, "alba", 3.0)], "id_sample long, name string, value double"))
     split = materialize(spark.createDataFrame([(1, "training"), (2, "test")], "id_sample long, role string"))
