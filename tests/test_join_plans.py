@@ -37,6 +37,14 @@ def test_buckets_are_merged(values):
         assert df.count() == 9
 
 
+def test_curves_are_not_broadcast_to_their_cutpoints(spark):
+    scored = spark.createDataFrame([("a", "positive", 0.9), ("a", "negative", 0.1)], "g string, class string, score double")
+    found = roc.optimal_cutpoints(materialize(roc.roc_curve(scored, ["g"])), ["g"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"rightHint=\(strategy=broadcast\)", plan)
+    assert tuple(found.first()) == ("a", 0.9, 1.0, 1.0)
+
+
 def test_sample_ids_are_merged_with_their_counts(spark):
     prepared = materialize(spark.createDataFrame([(1, "alba", 2.0), (2, "alba", 3.0)], "id_sample long, name string, value double"))
     split = materialize(spark.createDataFrame([(1, "training"), (2, "test")], "id_sample long, role string"))
