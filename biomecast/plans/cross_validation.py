@@ -46,8 +46,9 @@ def fold_accuracy(prepared: DataFrame, diversity: DataFrame, params: ModelParams
     A fold without a compared entity has 0 entities and null accuracies.
     """
     kept = diversity.where("keep").select("id_sample")
-    sites = prepared.select("id_sample", "id_site").distinct().join(kept, "id_sample", "left_semi")
-    rows = materialize(prepared.drop("latitude", "longitude", "id_site").join(fold_roles(sites, n_folds, params.split_seed), "id_sample"))
+    sites = prepared.select("id_sample", "id_site").distinct().hint("merge").join(kept, "id_sample", "left_semi")
+    # Every sample has a row per fold here: too many to broadcast.
+    rows = materialize(prepared.drop("latitude", "longitude", "id_site").hint("merge").join(fold_roles(sites, n_folds, params.split_seed), "id_sample"))
 
     training = rows.where("role = 'training'")
     supported = materialize(modern.taxa_with_support(training, params.support_minimum, BY))
