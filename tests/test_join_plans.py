@@ -51,3 +51,10 @@ def test_sample_ids_are_merged_with_their_counts(spark):
     rows = modern.rows_of_role(prepared, split, "test")
     assert joins(rows, "SortMergeJoin", "id_sample") == 1
     assert [r["id_sample"] for r in rows.collect()] == [2]
+
+
+def test_metadata_ids_are_merged_with_the_count_rows(spark):
+    wide = materialize(spark.createDataFrame([(1, 2.0), (5, 1.0), (5, 1.0)], "id_sample long, alba double"))
+    orphans = modern.orphan_count_rows(wide, materialize(spark.createDataFrame([(1,)], "id_sample long")))
+    assert joins(orphans, "SortMergeJoin", "id_sample") == 1
+    assert [tuple(r) for r in orphans.collect()] == [(5, 2)]
