@@ -60,7 +60,7 @@ class ClimateModel:
         known = [F.when(~F.isnan(F.col(v)), F.col(v)).alias(v) for v in variables]
         self.climate = climate.select("id_sample", "role", *known)
         self.rows = rows
-        training = rows.join(self.climate.where("role = 'training'"), "id_sample")
+        training = rows.hint("merge").join(self.climate.where("role = 'training'"), "id_sample")
         self.optima = materialize(taxon_optima(training, variables))
         self.lines = fitted_lines(raw_estimates(training, self.optima, ["id_sample", *variables], variables), variables)
 
@@ -72,7 +72,7 @@ class ClimateModel:
     def test_error(self) -> DataFrame:
         """Root mean square error of each variable over the test samples: ``variable``, ``n_samples``, ``rmse``."""
         truth = self.climate.where("role = 'test'").select("id_sample", *[F.col(v).alias(f"true_{v}") for v in self.variables])
-        both = self.estimate(self.rows.join(truth, "id_sample", "left_semi"), ["id_sample"]).join(truth, "id_sample")
+        both = self.estimate(self.rows.hint("merge").join(truth, "id_sample", "left_semi"), ["id_sample"]).hint("merge").join(truth, "id_sample")
         gaps = F.inline(F.array(*[F.struct(F.lit(v).alias("variable"), (F.col(v) - F.col(f"true_{v}")).alias("gap"))
                                   for v in self.variables]))
         return both.select(gaps).groupBy("variable").agg(F.count("gap").alias("n_samples"), F.sqrt(F.avg(F.col("gap") * F.col("gap"))).alias("rmse"))

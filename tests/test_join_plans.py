@@ -58,3 +58,10 @@ def test_metadata_ids_are_merged_with_the_count_rows(spark):
     orphans = modern.orphan_count_rows(wide, materialize(spark.createDataFrame([(1,)], "id_sample long")))
     assert joins(orphans, "SortMergeJoin", "id_sample") == 1
     assert [tuple(r) for r in orphans.collect()] == [(5, 2)]
+
+
+def test_climate_of_samples_is_merged(spark):
+    rows = materialize(spark.createDataFrame([(i, "alba", 100.0) for i in range(4)], "id_sample long, name string, p double"))
+    known = materialize(spark.createDataFrame([(i, "test" if i == 3 else "training", 1.0) for i in range(4)], "id_sample long, role string, mi double"))
+    error = climate.ClimateModel(rows, known, ("mi",)).test_error()
+    assert joins(error, "SortMergeJoin", "id_sample") == 2 and joins(error, "BroadcastHashJoin", "id_sample") == 0
