@@ -37,7 +37,7 @@ def parse_samples(samples: DataFrame, entities: DataFrame) -> tuple[DataFrame, D
     """
     with_age = samples.withColumn("_age", decimal_number(F.col("age")))
     positions = entities.select("id_entity", "latitude", "longitude")
-    parsed = (with_age.where(F.col("_age").isNotNull())
+    parsed = (with_age.where(F.col("_age").isNotNull()).hint("merge")
                       .join(positions, "id_entity", "left")
                       .select("id_sample", "id_entity", "depth_cm", F.col("_age").alias("age"),
                               "latitude", "longitude"))
@@ -54,7 +54,7 @@ def samples_with_ages(ages: DataFrame, entities: DataFrame) -> tuple[DataFrame,
     age go to the quarantine (``raw_age`` null).
     """
     positions = entities.select("id_entity", "latitude", "longitude")
-    parsed = (ages.where(F.col("age").isNotNull())
+    parsed = (ages.where(F.col("age").isNotNull()).hint("merge")
                   .join(positions, "id_entity", "left")
                   .select("id_sample", "id_entity", F.col("depth").alias("depth_cm"), "age",
                           "latitude", "longitude"))
@@ -63,6 +63,9 @@ def samples_with_ages(ages: DataFrame, entities: DataFrame) -> tuple[DataFrame,
                                F.lit(None).cast("string").alias("raw_age")))
     return parsed, quarantined
 
+# Counts of about this many samples are joined, summed and turned into percentages by one task.
+SAMPLES_PER_TASK = 30_000
+
 
 def summed_counts(counts: DataFrame, kept: DataFrame) -> DataFrame:
     """Non-null counts per (sample, taxon) of the ``kept`` samples: exact repeats once, then summed.
@@ -70,17 +73,17 @@ def summed_counts(counts: DataFrame, kept: DataFrame) -> DataFrame:
     The distinct ``(sample, taxon, count)`` rows are combined map-side before
     their shuffle, so even a group of copies holding a large share of all
     rows leaves each input task as one row. The deduplicated rows are then
-    shuffled once by ``id_sample``, which also serves the join with the
-    samples and the per-sample total that follow. While the kept ids are few
-    enough to broadcast, Spark moves the semi join below the combining step,
-    so counts of other samples are never shuffled.
+    shuffled once by ``id_sample``, which serves the joins with the samples
+    and the per-sample total that follow. The samples grow with the data but
+    look small in their file, so they are merged and never broadcast. Many
+    samples get more tasks than usual, so that a task's memory does not grow.
     """
-    distinct = (counts.where(F.col("count").isNotNull())
-                      .select("id_sample", "taxon", "count").distinct()
-                      .join(kept.select("id_sample"), "id_sample", "left_semi"))
-    return (distinct.repartition("id_sample")
-                    .groupBy("id_sample", "taxon")
-                    .agg(F.sum("count").alias("count")))
+    distinct = counts.where(F.col("count").isNotNull()).select("id_sample", "taxon", "count").distinct()
+    tasks = kept.count() // SAMPLES_PER_TASK
+    many = tasks > int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = distinct.repartition(tasks, "id_sample") if many else distinct.repartition("id_sample")
+    known = dealt.hint("merge").join(kept.select("id_sample"), "id_sample", "left_semi")
+    return known.groupBy("id_sample", "taxon").agg(F.sum("count").alias("count"))
 
 
 def samples_in_window(parsed: DataFrame, region: dict = REGION, max_age: float = MAX_AGE) -> DataFrame:
@@ -95,7 +98,7 @@ def fossil_percentages(kept: DataFrame, counts: DataFrame) -> DataFrame:
     The denominator is the sample's total over all taxa; samples whose
     counts sum to 0 give no rows.
     """
-    rows = summed_counts(counts, kept).join(kept, "id_sample")
+    rows = summed_counts(counts, kept).hint("merge").join(kept, "id_sample")
     total = F.sum("count").over(Window.partitionBy("id_sample"))
     return (rows.withColumn("_total", total).where(F.col("_total") > 0)
                 .select(*SAMPLE_KEYS, F.col("taxon").alias("name"),
@@ -251,7 +254,7 @@ def dominant_biomes(predictions: DataFrame) -> DataFrame:
     pick = F.max(F.struct("n_samples", "score_sum", (-F.col("_first")).alias("_neg_first"),
                           "predicted_biome"))
     positions = predictions.select("id_entity", "latitude", "longitude").distinct()
-    return (agg.groupBy("centre", "id_entity").agg(pick.alias("_w"))
+    return (agg.groupBy("centre", "id_entity").agg(pick.alias("_w")).hint("merge")
                .join(positions, "id_entity", "left")
                .select("centre", "id_entity", "latitude", "longitude",
                        F.col("_w.predicted_biome").alias("predicted_biome"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from biomecast.operators import roc, stats
 from biomecast.operators.ranking import bucketed_lag, bucketed_row_number, bucketed_running_sum
-from biomecast.plans import climate, modern
+from biomecast.plans import climate, fossil, modern
 from biomecast.session import materialize
 
 
@@ -65,3 +65,32 @@ def test_climate_of_samples_is_merged(spark):
     known = materialize(spark.createDataFrame([(i, "test" if i == 3 else "training", 1.0) for i in range(4)], "id_sample long, role string, mi double"))
     error = climate.ClimateModel(rows, known, ("mi",)).test_error()
     assert joins(error, "SortMergeJoin", "id_sample") == 2 and joins(error, "BroadcastHashJoin", "id_sample") == 0
+
+
+@pytest.fixture()
+def kept(spark):
+    return materialize(spark.createDataFrame([(i, i % 2, 5.0, 10.0, 50.0) for i in range(40)],
+                                             "id_sample long, id_entity long, age double, longitude double, latitude double"))
+
+
+def test_fossil_samples_are_merged_with_their_counts(spark, kept):
+    counts = materialize(spark.createDataFrame([(i, t, 2.0) for i in range(60) for t in "ab"], "id_sample long, taxon string, count double"))
+    found = fossil.fossil_percentages(kept, counts)
+    assert joins(found, "SortMergeJoin", "id_sample") == 2 and joins(found, "BroadcastHashJoin", "id_sample") == 0
+    assert {(r["id_sample"], r["percent"]) for r in found.collect()} == {(i, 50.0) for i in range(40)}
+
+
+def test_more_fossil_samples_get_more_tasks(spark, kept, monkeypatch):
+    monkeypatch.setattr(fossil, "SAMPLES_PER_TASK", 2)
+    counts = materialize(spark.createDataFrame([(i, "a", 2.0) for i in range(60)], "id_sample long, taxon string, count double"))
+    found = fossil.fossil_percentages(kept, counts)
+    assert found.rdd.getNumPartitions() == 20 and found.count() == 40
+
+
+def test_positions_of_cores_are_merged(spark):
+    entities = materialize(spark.createDataFrame([(1, 10.0, 50.0)], "id_entity long, longitude double, latitude double"))
+    samples = materialize(spark.createDataFrame([(7, 1, 3.0, "120")], "id_sample long, id_entity long, depth_cm double, age string"))
+    parsed, _ = fossil.parse_samples(samples, entities)
+    maps = fossil.dominant_biomes(parsed.selectExpr("*", "'TUND' predicted_biome", "0.5D simi_score"))
+    assert joins(parsed, "SortMergeJoin", "id_entity") == 1 and joins(maps, "BroadcastHashJoin", "id_entity") == 0
+    assert [(r["id_entity"], r["longitude"], r["predicted_biome"]) for r in maps.collect()] == [(1, 10.0, "TUND")]
