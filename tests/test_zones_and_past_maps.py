@@ -52,6 +52,8 @@ def test_zones_match_merging_by_hand(spark):
         assert [(r.top_depth, r.bottom_depth, r.min_age, r.max_age) for r in got[core]] == [
             (a // 2, (b - 1) // 2, 10.0 * a, 10.0 * (b - 1)) for a, b in zip(starts, starts[1:])]
     assert [r.n_samples for r in got[5]] == [5, 1, 1, 1, 1]
+    # Cores are divided on whole Arrow arrays, not sample by sample.
+    assert "FlatMapGroupsInArrow" in zones.pollen_zones(packed)._jdf.queryExecution().executedPlan().toString()
     assert zones.pollen_zones(packed.limit(0)).count() == 0
 
 
