@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biomecast.operators.binning import time_slices
+from biomecast.session import materialize
 
 
 def whole_compositions(percentages: DataFrame) -> DataFrame:
-    """The rows of samples without a negative percentage."""
+    """The rows of samples without a negative percentage.
+
+    They are stored, as they are read once for the sizes of groups and once for
+    their sums. The tasks that sum then hold no counts that are still being joined.
+    """
     sample = Window.partitionBy("id_sample")
-    return percentages.withColumn("_least", F.min("percent").over(sample)).where("_least >= 0").drop("_least")
+    return materialize(percentages.withColumn("_least", F.min("percent").over(sample)).where("_least >= 0").drop("_least"))
 
 
 def mean_composition(rows: DataFrame, keys: list[str]) -> DataFrame:

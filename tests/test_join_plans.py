@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from biomecast.operators import roc, stats
 from biomecast.operators.ranking import bucketed_lag, bucketed_row_number, bucketed_running_sum
-from biomecast.plans import climate, fossil, modern
+from biomecast.plans import change, climate, fossil, modern
 from biomecast.session import materialize
 
 
@@ -94,3 +94,10 @@ def test_positions_of_cores_are_merged(spark):
     maps = fossil.dominant_biomes(parsed.selectExpr("*", "'TUND' predicted_biome", "0.5D simi_score"))
     assert joins(parsed, "SortMergeJoin", "id_entity") == 1 and joins(maps, "BroadcastHashJoin", "id_entity") == 0
     assert [(r["id_entity"], r["longitude"], r["predicted_biome"]) for r in maps.collect()] == [(1, 10.0, "TUND")]
+
+
+def test_compositions_are_summed_from_stored_rows(spark):
+    rows = [(1, 1, 600.0, "a", 100.0), (2, 1, 100.0, "b", 100.0), (3, 1, 100.0, "a", 150.0), (3, 1, 100.0, "b", -50.0)]
+    found = change.composition_changes(spark.createDataFrame(rows, "id_sample long, id_entity long, age double, name string, percent double"))
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(1, 0.0, 2.0)]
